@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ def build_session(app_name: str = "lineweave", master: str | None = None,
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -68,3 +70,8 @@ def tables_dir(spark: SparkSession) -> str:
 
 def table_location(spark: SparkSession, name: str) -> str:
     return f"{tables_dir(spark)}/{name}"
+
+
+def input_id(data_dir: str) -> str:
+    """A short stable name for an input folder, for state that belongs to that input."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
