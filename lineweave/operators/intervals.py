@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import cover_blocks, levels_for, probe_blocks
+from lineweave.sources.store import materialize
 
 
 def containment_join(points: DataFrame, x: str, intervals: DataFrame, keys, levels: str = "levels",
@@ -62,40 +63,56 @@ def uncovered_gaps(rules: DataFrame, extents: DataFrame, keys) -> DataFrame:
     return gaps.where(F.col("lo").isNotNull() & (F.col("lo") < F.col("hi")))
 
 
+def _tag(blocks, role: int):
+    return F.transform(blocks, lambda b: F.struct(F.lit(role).alias("role"), b["level"].alias("level"),
+                                                  b["block"].alias("block")))
+
+
+def _blocks(df: DataFrame, role0_blocks, role1_blocks) -> DataFrame:
+    """One row per block of either role; ``df`` is read once."""
+    out = df.withColumn("_b", F.explode(F.concat(_tag(role0_blocks, 0), _tag(role1_blocks, 1))))
+    return out.select("*", F.col("_b.role").alias("_role"), F.col("_b.level").alias("_level"),
+                      F.col("_b.block").alias("_block")).drop("_b")
+
+
 def overlap_images(current: DataFrame, rules: DataFrame, keys, file_key: str = "dataset_id") -> DataFrame:
     """Images of the intervals in ``current`` under the rules of the same file.
 
     ``current`` has keys (including ``file_key``), lo, hi and levels; ``rules`` has
     file_key, r_lo, r_hi, delta and levels. Two non-empty intervals overlap exactly
-    when one contains the other's start, so the overlapping pairs are two containment
-    joins: current.lo in rule, and rule.lo in (current.lo, current.hi). Each pair maps
-    to [max(lo, r_lo) + delta, min(hi, r_hi) + delta).
+    when one contains the other's start, so the overlapping pairs are the union of
+    two containment tests: current.lo in [r_lo, r_hi) (role 0), and r_lo in
+    [lo + 1, hi) (role 1). Both run as one equi-join on (file, role, level, block), so
+    ``current`` is read once. Each pair maps to [max(lo, r_lo) + delta, min(hi, r_hi) + delta).
     """
-    keys = list(keys)
+    keys = [k for k in keys if k != "levels"]
     cur = current.select(*keys, "lo", "hi", "levels")
     rl = rules.select(file_key, "r_lo", "r_hi", "delta", "levels")
-    a = containment_join(cur, "lo", rl, [file_key], lo="r_lo", hi="r_hi")
-    inner = cur.withColumn("lo1", F.col("lo") + 1)
-    b = containment_join(rl, "r_lo", inner, [file_key], lo="lo1", hi="hi")
-    cols = [*keys, "lo", "hi", "r_lo", "r_hi", "delta"]
-    pairs = a.select(*cols).unionByName(b.select(*cols))
-    return pairs.select(*keys,
+    cur_side = _blocks(cur, probe_blocks(F.col("lo"), F.col("levels")),
+                       cover_blocks(F.col("lo") + 1, F.col("hi"), F.col("levels")))
+    rule_side = _blocks(rl, cover_blocks(F.col("r_lo"), F.col("r_hi"), F.col("levels")),
+                        probe_blocks(F.col("r_lo"), F.col("levels")))
+    pairs = cur_side.join(rule_side.drop("levels"), [file_key, "_role", "_level", "_block"])
+    return pairs.select(*keys, "levels",
                         (F.greatest("lo", "r_lo") + F.col("delta")).alias("lo"),
                         (F.least("hi", "r_hi") + F.col("delta")).alias("hi"))
 
 
-def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file_key: str = "dataset_id") -> DataFrame:
-    """Send interval sets through ordered stages of shift rules; every stage's set is returned.
+def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file_key: str = "dataset_id",
+                         every_stage: bool = True) -> DataFrame:
+    """Send interval sets through ordered stages of shift rules.
 
     ``starts``: keys (including ``file_key``), lo, hi - the set at stage 0 per key.
     ``rules``: file_key, stage_no, lo, hi, delta - a value x with lo <= x < hi maps to
     x + delta under every rule covering it; values no rule of the stage covers keep
     their value. ``stages`` is the ordered list of stage numbers.
 
-    Result: keys, stage_no, lo, hi - the maximal disjoint intervals of each stage's
-    set. Uncovered parts are handled by adding, per file and stage, identity rules for
-    the gaps between the rules within an extent holding every reachable value.
-    Each stage is checkpointed, so the plan stays flat and no stage is recomputed.
+    Result: keys, stage_no, lo, hi - the maximal disjoint intervals of the set after
+    each stage (with stage 0, the merged start set), or only after the last stage
+    when ``every_stage`` is False. Uncovered parts are handled by adding, per file and
+    stage, identity rules for the gaps between the rules within an extent that holds
+    every reachable value. Each stage's set is written to the scratch area, which
+    keeps every plan small and computes no stage twice.
     """
     keys = list(keys)
     rules = rules.where(F.col("lo") < F.col("hi"))
@@ -103,22 +120,25 @@ def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file
                    .unionByName(rules.select(file_key, F.col("hi").alias("top")))
                    .unionByName(rules.select(file_key, (F.col("hi") + F.col("delta")).alias("top"))))
     extents = reach.groupBy(file_key).agg((F.max("top") + 1).alias("extent_hi"))
-    extents = extents.withColumn("levels", levels_for(F.col("extent_hi"))).checkpoint()
+    extents = materialize(extents.withColumn("levels", levels_for(F.col("extent_hi"))), "extents")
+    levels = extents.select(file_key, "levels")
     stage_extents = extents.select(file_key, "extent_hi",
                                    F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage_no"))
     gaps = uncovered_gaps(rules.select(file_key, "stage_no", "lo", "hi"), stage_extents,
                           [file_key, "stage_no"]).withColumn("delta", F.lit(0).cast("bigint"))
-    full = (rules.select(file_key, "stage_no", "lo", "hi", "delta").unionByName(gaps)
-                 .join(extents.select(file_key, "levels"), file_key)
-                 .select(file_key, "stage_no", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"), "delta", "levels")
-                 .checkpoint())
-    current = merge_intervals(starts.where(F.col("lo") < F.col("hi")), keys)
-    current = current.join(extents.select(file_key, "levels"), file_key).checkpoint()
+    full = materialize(
+        rules.select(file_key, "stage_no", "lo", "hi", "delta").unionByName(gaps).join(levels, file_key)
+             .select(file_key, "stage_no", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"), "delta", "levels"),
+        "stage-rules")
+    current = materialize(
+        merge_intervals(starts.where(F.col("lo") < F.col("hi")).join(levels, file_key), keys + ["levels"]), "stage")
     out = [current.select(*keys, F.lit(0).alias("stage_no"), "lo", "hi")]
     for s in stages:
         images = overlap_images(current, full.where(F.col("stage_no") == s), keys, file_key)
-        current = merge_intervals(images, keys).join(extents.select(file_key, "levels"), file_key).checkpoint()
+        current = materialize(merge_intervals(images, keys + ["levels"]), "stage")
         out.append(current.select(*keys, F.lit(s).alias("stage_no"), "lo", "hi"))
+    if not every_stage:
+        return out[-1]
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)

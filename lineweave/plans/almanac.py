@@ -110,24 +110,40 @@ class AlmanacFrames:
     def files(self) -> DataFrame:
         return self.lines.select("dataset_id").distinct()
 
-    def point_sets(self) -> DataFrame:
-        """Per seed point and stage, its values as disjoint intervals."""
-        starts = seed_numbers(self.annotated).select(
+    def point_starts(self) -> DataFrame:
+        return seed_numbers(self.annotated).select(
             "dataset_id", "pos", F.col("value").alias("lo"), (F.col("value") + 1).alias("hi"))
-        return remap_through_stages(starts, self.rules, self.stages.order, ["dataset_id", "pos"])
 
-    def range_sets(self) -> DataFrame:
+    def range_starts(self) -> DataFrame:
+        return seed_pairs(self.annotated).where(F.col("length") > 0).select("dataset_id", "range_no", "lo", "hi")
+
+    def point_sets(self, every_stage: bool = True) -> DataFrame:
+        """Per seed point and stage, its values as disjoint intervals."""
+        return remap_through_stages(self.point_starts(), self.rules, self.stages.order, ["dataset_id", "pos"],
+                                    every_stage=every_stage)
+
+    def range_sets(self, every_stage: bool = True) -> DataFrame:
         """Per non-empty seed range and stage, its reachable values as disjoint intervals."""
-        starts = seed_pairs(self.annotated).where(F.col("length") > 0).select("dataset_id", "range_no", "lo", "hi")
-        return remap_through_stages(starts, self.rules, self.stages.order, ["dataset_id", "range_no"])
+        return remap_through_stages(self.range_starts(), self.rules, self.stages.order, ["dataset_id", "range_no"],
+                                    every_stage=every_stage)
+
+    def final_sets(self) -> DataFrame:
+        """Points (kind 0, id = pos) and ranges (kind 1, id = range_no) after the last stage, in one pass."""
+        starts = (self.point_starts().select("dataset_id", F.lit(0).alias("kind"), F.col("pos").alias("id"), "lo", "hi")
+                  .unionByName(self.range_starts().select("dataset_id", F.lit(1).alias("kind"),
+                                                          F.col("range_no").alias("id"), "lo", "hi")))
+        return remap_through_stages(starts, self.rules, self.stages.order, ["dataset_id", "kind", "id"],
+                                    every_stage=False)
 
     @property
     def last_stage(self) -> int:
         return self.stages.order[-1]
 
 
-def point_locations_of(a: AlmanacFrames) -> DataFrame:
-    final = a.point_sets().where(F.col("stage_no") == a.last_stage)
+def point_locations_of(a: AlmanacFrames, final: DataFrame | None = None) -> DataFrame:
+    """Per seed point: min_location and locations; ``final`` is its set after the last stage."""
+    if final is None:
+        final = a.point_sets(every_stage=False)
     per_point = final.groupBy("dataset_id", "pos").agg(
         F.min("lo").alias("min_location"), F.sum(F.col("hi") - F.col("lo")).cast("bigint").alias("locations"))
     seeds = seed_numbers(a.annotated).select("dataset_id", "pos", F.col("value").alias("seed"))
@@ -135,8 +151,10 @@ def point_locations_of(a: AlmanacFrames) -> DataFrame:
         "dataset_id", "pos", "seed", "min_location", "locations")
 
 
-def range_locations_of(a: AlmanacFrames) -> DataFrame:
-    final = a.range_sets().where(F.col("stage_no") == a.last_stage)
+def range_locations_of(a: AlmanacFrames, final: DataFrame | None = None) -> DataFrame:
+    """Per seed range: min_location; ``final`` is its set after the last stage."""
+    if final is None:
+        final = a.range_sets(every_stage=False)
     per_range = final.groupBy("dataset_id", "range_no").agg(F.min("lo").alias("min_location"))
     return seed_pairs(a.annotated).join(per_range, ["dataset_id", "range_no"], "left").select(
         "dataset_id", "range_no", "lo", "hi", "min_location")
@@ -286,8 +304,11 @@ def almanac_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     a = AlmanacFrames.load(spark, data_dir)
     rules = a.rules.select("dataset_id", "line_no").distinct().groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("rules"))
-    pts = points_summary(a, point_locations_of(a)).withColumnRenamed("min_location", "point_min")
-    rng = ranges_summary(a, range_locations_of(a)).withColumnRenamed("min_location", "range_min")
+    final = a.final_sets()
+    point_final = final.where(F.col("kind") == 0).select("dataset_id", F.col("id").alias("pos"), "lo", "hi")
+    range_final = final.where(F.col("kind") == 1).select("dataset_id", F.col("id").alias("range_no"), "lo", "hi")
+    pts = points_summary(a, point_locations_of(a, point_final)).withColumnRenamed("min_location", "point_min")
+    rng = ranges_summary(a, range_locations_of(a, range_final)).withColumnRenamed("min_location", "range_min")
     out = pts.join(rng, "dataset_id").join(rules, "dataset_id", "left")
     return out.select("dataset_id", F.coalesce("rules", F.lit(0).cast("bigint")).alias("rules"),
                       "points", "point_min", "ranges", "range_min")

@@ -53,3 +53,15 @@ def write_report(spark: SparkSession, df: DataFrame, name: str, keys) -> DataFra
 def write_whole_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a derived table (checks, quarantines) that a rerun replaces entirely."""
     return replace_table(df, table_location(spark, name))
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared scratch area and read it back.
+
+    This cuts the lineage of iterative jobs in one write job; the copy survives the
+    loss of executors, unlike cached blocks.
+    """
+    spark = df.sparkSession
+    path = fresh_scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
