@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineweave.functions.intervals import cover_blocks, levels_for, probe_blocks
+from lineweave.functions.intervals import cover_blocks, level_rows_blocks, levels_for, probe_blocks
 from lineweave.sources.store import materialize
 
 
@@ -63,36 +63,40 @@ def uncovered_gaps(rules: DataFrame, extents: DataFrame, keys) -> DataFrame:
     return gaps.where(F.col("lo").isNotNull() & (F.col("lo") < F.col("hi")))
 
 
-def _tag(blocks, role: int):
-    return F.transform(blocks, lambda b: F.struct(F.lit(role).alias("role"), b["level"].alias("level"),
-                                                  b["block"].alias("block")))
+def _role_blocks(df: DataFrame, probe: str, cover_lo, cover_hi, probe_role: int, cover_role: int) -> DataFrame:
+    """Per row of ``df``: one row per (role, level, block) - the probe of column ``probe``
+    and the cover blocks of [cover_lo, cover_hi) - tagged with the given roles.
+
+    One row per level is generated first, so the block arithmetic is compiled column
+    code rather than a lambda evaluated per array element.
+    """
+    per_level = df.withColumn("_level", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)))
+    items = level_rows_blocks(F.col("_level"), F.col(probe), cover_lo, cover_hi, probe_role, cover_role)
+    out = per_level.withColumn("_item", F.explode(items)).where(F.col("_item").isNotNull())
+    return out.withColumn("_role", F.col("_item.role")).withColumn("_block", F.col("_item.block")).drop("_item")
 
 
-def _blocks(df: DataFrame, role0_blocks, role1_blocks) -> DataFrame:
-    """One row per block of either role; ``df`` is read once."""
-    out = df.withColumn("_b", F.explode(F.concat(_tag(role0_blocks, 0), _tag(role1_blocks, 1))))
-    return out.select("*", F.col("_b.role").alias("_role"), F.col("_b.level").alias("_level"),
-                      F.col("_b.block").alias("_block")).drop("_b")
+def rule_blocks(rules: DataFrame) -> DataFrame:
+    """The rule side of ``overlap_images`` (cover of the rule: role 0, probe of r_lo: role 1)."""
+    return _role_blocks(rules, "r_lo", F.col("r_lo"), F.col("r_hi"), probe_role=1, cover_role=0)
 
 
-def overlap_images(current: DataFrame, rules: DataFrame, keys, file_key: str = "dataset_id") -> DataFrame:
+def overlap_images(current: DataFrame, blocks_of_rules: DataFrame, keys, file_key: str = "dataset_id") -> DataFrame:
     """Images of the intervals in ``current`` under the rules of the same file.
 
-    ``current`` has keys (including ``file_key``), lo, hi and levels; ``rules`` has
-    file_key, r_lo, r_hi, delta and levels. Two non-empty intervals overlap exactly
-    when one contains the other's start, so the overlapping pairs are the union of
-    two containment tests: current.lo in [r_lo, r_hi) (role 0), and r_lo in
-    [lo + 1, hi) (role 1). Both run as one equi-join on (file, role, level, block), so
-    ``current`` is read once. Each pair maps to [max(lo, r_lo) + delta, min(hi, r_hi) + delta).
+    ``current`` has keys (including ``file_key``), lo, hi and levels;
+    ``blocks_of_rules`` is ``rule_blocks`` of rows with file_key, r_lo, r_hi, delta and
+    levels. Two non-empty intervals overlap exactly when one contains the other's start,
+    so the overlapping pairs are the union of two containment tests: current.lo in
+    [r_lo, r_hi) (role 0), and r_lo in [lo + 1, hi) (role 1). Both run as one equi-join on
+    (file, role, level, block), so ``current`` is read once. Each pair maps to
+    [max(lo, r_lo) + delta, min(hi, r_hi) + delta).
     """
     keys = [k for k in keys if k != "levels"]
     cur = current.select(*keys, "lo", "hi", "levels")
-    rl = rules.select(file_key, "r_lo", "r_hi", "delta", "levels")
-    cur_side = _blocks(cur, probe_blocks(F.col("lo"), F.col("levels")),
-                       cover_blocks(F.col("lo") + 1, F.col("hi"), F.col("levels")))
-    rule_side = _blocks(rl, cover_blocks(F.col("r_lo"), F.col("r_hi"), F.col("levels")),
-                        probe_blocks(F.col("r_lo"), F.col("levels")))
-    pairs = cur_side.join(rule_side.drop("levels"), [file_key, "_role", "_level", "_block"])
+    cur_side = _role_blocks(cur, "lo", F.col("lo") + 1, F.col("hi"), probe_role=0, cover_role=1)
+    rl = blocks_of_rules.select(file_key, "_role", "_level", "_block", "r_lo", "r_hi", "delta")
+    pairs = cur_side.join(rl, [file_key, "_role", "_level", "_block"])
     return pairs.select(*keys, "levels",
                         (F.greatest("lo", "r_lo") + F.col("delta")).alias("lo"),
                         (F.least("hi", "r_hi") + F.col("delta")).alias("hi"))
@@ -126,9 +130,9 @@ def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file
                                    F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage_no"))
     gaps = uncovered_gaps(rules.select(file_key, "stage_no", "lo", "hi"), stage_extents,
                           [file_key, "stage_no"]).withColumn("delta", F.lit(0).cast("bigint"))
-    full = materialize(
+    full = materialize(rule_blocks(
         rules.select(file_key, "stage_no", "lo", "hi", "delta").unionByName(gaps).join(levels, file_key)
-             .select(file_key, "stage_no", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"), "delta", "levels"),
+             .select(file_key, "stage_no", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"), "delta", "levels")),
         "stage-rules")
     current = materialize(
         merge_intervals(starts.where(F.col("lo") < F.col("hi")).join(levels, file_key), keys + ["levels"]), "stage")
