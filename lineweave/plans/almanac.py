@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lineweave.functions.intervals import levels_for
 from lineweave.functions.text import digit_runs
 from lineweave.operators.intervals import containment_join, merge_intervals, remap_through_stages
+from lineweave.operators.running import running_count
 from lineweave.plans.common import current_lines_of
 from lineweave.sources.store import write_report, write_whole_table
 from lineweave.sources.tables import read_dictionary
@@ -47,11 +48,10 @@ class Stages:
 def annotate(lines: DataFrame, stages: Stages) -> DataFrame:
     """Adds section_no, is_rule, dest/source/length, header stage and is_seeds to each line.
 
-    section_no is a running count of empty lines per file, a window over the file's
-    lines in line order.
+    section_no is a running count of empty lines per file in line order, computed in
+    blocks of lines so no file is numbered by a single task.
     """
-    w = Window.partitionBy("dataset_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = lines.withColumn("section_no", F.count_if(F.col("value") == "").over(w))
+    out = running_count(lines, ["dataset_id"], "line_no", F.col("value") == "", "section_no")
     is_rule = F.col("value").rlike(RULE_PATTERN)
 
     def num(i):
