@@ -119,7 +119,8 @@ def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file
     keeps every plan small and computes no stage twice.
     """
     keys = list(keys)
-    rules = rules.where(F.col("lo") < F.col("hi"))
+    rules = materialize(rules.where(F.col("lo") < F.col("hi")).select(file_key, "stage_no", "lo", "hi", "delta"), "rules")
+    starts = materialize(starts.where(F.col("lo") < F.col("hi")).select(*keys, "lo", "hi"), "starts")
     reach = (starts.select(file_key, F.col("hi").alias("top"))
                    .unionByName(rules.select(file_key, F.col("hi").alias("top")))
                    .unionByName(rules.select(file_key, (F.col("hi") + F.col("delta")).alias("top"))))

@@ -29,20 +29,23 @@ def replace_keyed_rows(df: DataFrame, path: str, keys) -> DataFrame:
 
     Rows of keys that ``df`` does not cover are kept. The merged table is staged in
     the shared scratch folder first, because Spark cannot overwrite a path it is
-    reading in the same job. Returns the stored table read back.
+    reading in the same job. Returns the stored rows of the keys ``df`` covers, read back.
     """
     spark = df.sparkSession
     keys = list(keys)
+    staging = fresh_scratch_path(spark, "staged")
+    df.write.parquet(staging)
+    new = spark.read.schema(df.schema).parquet(staging)
     stored = try_read(spark, path)
     if stored is None:
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    kept = stored.join(df.select(*keys).distinct(), keys, "left_anti")
-    merged = df.unionByName(kept.select(*df.columns))
-    staging = fresh_scratch_path(spark, "staged")
-    merged.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        new.write.mode("overwrite").parquet(path)
+    else:
+        kept = stored.join(new.select(*keys).distinct(), keys, "left_anti")
+        merged_path = fresh_scratch_path(spark, "merged")
+        new.unionByName(kept.select(*df.columns)).write.parquet(merged_path)
+        spark.read.schema(df.schema).parquet(merged_path).write.mode("overwrite").parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    return written.join(new.select(*keys).distinct(), keys, "left_semi")
 
 
 def write_report(spark: SparkSession, df: DataFrame, name: str, keys) -> DataFrame:

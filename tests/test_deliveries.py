@@ -111,3 +111,13 @@ def test_merge_store_any_split_and_restart(spark, tmp_folder):
     stopped.stage("late", raw.where(F.col("loaded_at") >= t(30)))
     assert "late" in stopped.resume()
     assert sorted(stopped.table().collect()) == expected
+
+
+def test_keyed_rewrite_replaces_only_covered_rows(spark, tmp_folder):
+    from lineweave.sources.store import replace_keyed_rows
+    path = tmp_folder + "/report"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "dataset_id string, n bigint")
+    assert sorted(replace_keyed_rows(first, path, ["dataset_id"]).collect()) == [("a", 1), ("b", 2)]
+    second = spark.createDataFrame([("b", 5), ("c", 6)], "dataset_id string, n bigint")
+    assert sorted(replace_keyed_rows(second, path, ["dataset_id"]).collect()) == [("b", 5), ("c", 6)]
+    assert sorted(spark.read.parquet(path).collect()) == [("a", 1), ("b", 5), ("c", 6)]
