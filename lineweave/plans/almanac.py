@@ -20,7 +20,7 @@ from lineweave.functions.text import digit_runs
 from lineweave.operators.intervals import containment_join, merge_intervals, remap_through_stages
 from lineweave.operators.running import running_count
 from lineweave.plans.common import current_lines_of
-from lineweave.sources.store import write_report, write_whole_table
+from lineweave.sources.store import materialize, write_report, write_whole_table
 from lineweave.sources.tables import read_dictionary
 
 RULE_PATTERN = r"\A([0-9]+) ([0-9]+) ([0-9]+)\z"
@@ -97,18 +97,26 @@ def seed_pairs(annotated: DataFrame) -> DataFrame:
 
 
 class AlmanacFrames:
-    def __init__(self, lines: DataFrame, stages: Stages):
+    """The parsed lines of almanac files and the frames derived from them.
+
+    With ``staged=True`` the annotated lines are written once to the scratch area
+    (one job), so jobs that read them several times - rules, seeds, the file list -
+    resolve deliveries and number sections once instead of once per use.
+    """
+
+    def __init__(self, lines: DataFrame, stages: Stages, staged: bool = False):
         self.lines = lines
         self.stages = stages
-        self.annotated = annotate(lines, stages)
+        annotated = annotate(lines, stages)
+        self.annotated = materialize(annotated, "almanac-lines") if staged else annotated
         self.rules = stage_rules(self.annotated)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "AlmanacFrames":
-        return cls(current_lines_of(spark, data_dir, "almanac_lines"), Stages.load(spark, data_dir))
+    def load(cls, spark: SparkSession, data_dir: str, staged: bool = False) -> "AlmanacFrames":
+        return cls(current_lines_of(spark, data_dir, "almanac_lines"), Stages.load(spark, data_dir), staged)
 
     def files(self) -> DataFrame:
-        return self.lines.select("dataset_id").distinct()
+        return self.annotated.select("dataset_id").distinct()
 
     def point_starts(self) -> DataFrame:
         return seed_numbers(self.annotated).select(
@@ -264,21 +272,21 @@ def seed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_stage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = AlmanacFrames.load(spark, data_dir).point_sets()
+    sets = AlmanacFrames.load(spark, data_dir, staged=True).point_sets()
     return sets.select("dataset_id", "pos", "stage_no",
                        F.explode(F.sequence("lo", F.col("hi") - 1)).alias("value"))
 
 
 def point_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return point_locations_of(AlmanacFrames.load(spark, data_dir))
+    return point_locations_of(AlmanacFrames.load(spark, data_dir, staged=True))
 
 
 def range_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return range_locations_of(AlmanacFrames.load(spark, data_dir))
+    return range_locations_of(AlmanacFrames.load(spark, data_dir, staged=True))
 
 
 def range_stage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = AlmanacFrames.load(spark, data_dir).range_sets()
+    sets = AlmanacFrames.load(spark, data_dir, staged=True).range_sets()
     return merge_intervals(sets, ["dataset_id", "stage_no"]).select("dataset_id", "stage_no", "lo", "hi")
 
 
@@ -291,17 +299,17 @@ def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remap_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = AlmanacFrames.load(spark, data_dir)
+    a = AlmanacFrames.load(spark, data_dir, staged=True)
     return points_summary(a, point_locations_of(a))
 
 
 def remap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = AlmanacFrames.load(spark, data_dir)
+    a = AlmanacFrames.load(spark, data_dir, staged=True)
     return ranges_summary(a, range_locations_of(a))
 
 
 def almanac_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = AlmanacFrames.load(spark, data_dir)
+    a = AlmanacFrames.load(spark, data_dir, staged=True)
     rules = a.rules.select("dataset_id", "line_no").distinct().groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("rules"))
     final = a.final_sets()
