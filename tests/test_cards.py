@@ -57,6 +57,20 @@ def test_cascade_matches_brute_force_and_level_expansion(spark):
     assert levels.agg(F.max("depth")).first()[0] == deepest
 
 
+def test_cascade_pass_carries_state_across_small_batches(spark):
+    rng = random.Random(11)
+    files = {f: random_cards(rng, 30) for f in ("a", "b", "c")}
+    rows = [(f, ln, cid, m) for f, cs in files.items() for cid, ln, m in cs]
+    df = spark.createDataFrame(rows, "dataset_id string, line_no bigint, card_id bigint, reach int")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = {(r["dataset_id"], r["line_no"]): int(r["copies"]) for r in cascade_copies(df, packs=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == {(f, ln): c for f, cs in files.items() for ln, c in brute_copies(cs).items()}
+
+
 def test_copies_beyond_38_digits_are_null(spark):
     rows = [("f", i, i, 130) for i in range(1, 131)]
     df = spark.createDataFrame(rows, "dataset_id string, line_no bigint, card_id bigint, reach int")
