@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import cover_blocks, level_rows_blocks, levels_for, probe_blocks
+from lineweave.operators.running import running_max_by_value
 from lineweave.sources.store import materialize
 
 
@@ -47,19 +48,38 @@ def merge_intervals(df: DataFrame, keys, lo: str = "lo", hi: str = "hi") -> Data
     return grouped.groupBy(*keys, "_grp").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_grp")
 
 
+def merge_intervals_by_blocks(df: DataFrame, keys, lo: str = "lo", hi: str = "hi") -> DataFrame:
+    """``merge_intervals`` for keys that may hold very many intervals, such as all rules
+    of a file's stage: no window partition ever holds more than 2^16 rows.
+
+    Intervals are reduced to one per distinct ``lo`` (the longest); one starts a
+    merged piece when its lo exceeds every earlier hi, and each belongs to the piece
+    of the latest start at or before it. Both are running maxima ordered by value
+    (``running_max_by_value``). Values must be non-negative.
+    """
+    keys = list(keys)
+    per_lo = df.groupBy(*keys, lo).agg(F.max(hi).alias(hi))
+    prev = running_max_by_value(per_lo, keys, lo, hi, "_prev_hi")
+    starts = prev.withColumn("_start", F.when(F.col("_prev_hi").isNull() | (F.col(lo) > F.col("_prev_hi")), F.col(lo)))
+    pieces = running_max_by_value(starts, keys, lo, "_start", "_piece", inclusive=True)
+    return pieces.groupBy(*keys, "_piece").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_piece")
+
+
 def uncovered_gaps(rules: DataFrame, extents: DataFrame, keys) -> DataFrame:
     """Per key, the parts of [0, extent_hi) that no rule covers, as intervals.
 
     ``extents`` has one row per key with ``extent_hi``; keys without rules get the
     whole extent. Zero-length sentinels at both ends make the first and last gap fall
-    out of the same "between merged pieces" rule as the inner gaps.
+    out of the same "between merged pieces" rule as the inner gaps. A key here is a
+    file's stage, which may hold very many rules, so merging and finding each
+    piece's predecessor use value-ordered blocks rather than one window per key.
     """
     keys = list(keys)
     sentinels = extents.select(*keys, F.explode(F.array(F.lit(0).cast("bigint"), F.col("extent_hi"))).alias("lo")) \
                        .withColumn("hi", F.col("lo"))
-    pieces = merge_intervals(rules.select(*keys, "lo", "hi").unionByName(sentinels), keys)
-    w = Window.partitionBy(*keys).orderBy("lo")
-    gaps = pieces.withColumn("gap_lo", F.lag("hi").over(w)).select(*keys, F.col("gap_lo").alias("lo"), F.col("lo").alias("hi"))
+    pieces = merge_intervals_by_blocks(rules.select(*keys, "lo", "hi").unionByName(sentinels), keys)
+    gaps = running_max_by_value(pieces, keys, "lo", "hi", "gap_lo").select(*keys, F.col("gap_lo").alias("lo"),
+                                                                         F.col("lo").alias("hi"))
     return gaps.where(F.col("lo").isNotNull() & (F.col("lo") < F.col("hi")))
 
 

@@ -53,3 +53,40 @@ def running_max_before(df: DataFrame, keys, order: str, value: str, out: str,
     joined = blocked.join(offsets, [*keys, "_blk"])
     combined = F.greatest(F.col("_before"), F.max(value).over(inside))
     return joined.withColumn(out, combined).drop("_blk", "_before")
+
+
+VALUE_BITS = 16
+
+
+def running_max_by_value(df: DataFrame, keys, order: str, value: str, out: str,
+                         inclusive: bool = False, bits: int = VALUE_BITS) -> DataFrame:
+    """Adds ``out``: the largest ``value`` over rows of the same keys whose ``order`` is
+    smaller (or, with ``inclusive``, smaller or equal); NULL when there are none.
+
+    For an order column of arbitrary non-negative values (interval starts, say),
+    where ``running_max_before``'s one-row-per-block table could be as large as the
+    data. The order value is split into 16-bit digits: a row's predecessors are the
+    earlier rows with the same top three digits (a window), plus, for each higher
+    digit, the earlier sibling blocks under the same parent (a window over one row
+    per block). Every window partition holds at most 2^16 rows, however many rows a
+    key has. ``order`` must be unique within ``keys``.
+    """
+    keys = list(keys)
+
+    def block(t):
+        return F.call_function("shiftright", F.col(order), F.lit(bits * t))
+
+    base = df.withColumn("_b1", block(1)).withColumn("_b2", block(2)).withColumn("_b3", block(3))
+    end = Window.currentRow if inclusive else -1
+    w0 = Window.partitionBy(*keys, "_b1").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    result = base.withColumn("_m0", F.max(value).over(w0))
+    parts = ["_m0"]
+    for t in (1, 2, 3):
+        here, parent = f"_b{t}", ([f"_b{t + 1}"] if t < 3 else [])
+        per_block = base.groupBy(*keys, *parent, here).agg(F.max(value).alias("_bm"))
+        earlier = Window.partitionBy(*keys, *parent).orderBy(here).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = per_block.select(*keys, here, F.max("_bm").over(earlier).alias(f"_m{t}"))
+        result = result.join(prefix, [*keys, here])
+        parts.append(f"_m{t}")
+    return result.withColumn(out, F.greatest(*[F.col(p) for p in parts])).drop(
+        "_b1", "_b2", "_b3", *parts)

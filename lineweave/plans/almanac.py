@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import levels_for
 from lineweave.functions.text import digit_runs
-from lineweave.operators.intervals import containment_join, merge_intervals, remap_through_stages
+from lineweave.operators.intervals import containment_join, merge_intervals_by_blocks, remap_through_stages
 from lineweave.operators.running import running_count
 from lineweave.plans.common import current_lines_of
 from lineweave.sources.store import materialize, write_report, write_whole_table
@@ -236,7 +236,7 @@ def overlapping_pairs(rules: DataFrame) -> DataFrame:
 
 def coverage(rules: DataFrame) -> DataFrame:
     non_empty = rules.where(F.col("lo") < F.col("hi"))
-    pieces = merge_intervals(non_empty, ["dataset_id", "stage_no"]).groupBy("dataset_id", "stage_no").agg(
+    pieces = merge_intervals_by_blocks(non_empty, ["dataset_id", "stage_no"]).groupBy("dataset_id", "stage_no").agg(
         F.sum(F.col("hi") - F.col("lo")).cast("bigint").alias("covered"), F.count(F.lit(1)).alias("pieces"))
     per_stage = rules.groupBy("dataset_id", "stage_no").agg(
         F.count(F.lit(1)).alias("rules"),
@@ -287,7 +287,7 @@ def range_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_stage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = AlmanacFrames.load(spark, data_dir, staged=True).range_sets()
-    return merge_intervals(sets, ["dataset_id", "stage_no"]).select("dataset_id", "stage_no", "lo", "hi")
+    return merge_intervals_by_blocks(sets, ["dataset_id", "stage_no"]).select("dataset_id", "stage_no", "lo", "hi")
 
 
 def overlapping_rules(spark: SparkSession, data_dir: str) -> DataFrame:

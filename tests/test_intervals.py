@@ -3,7 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import levels_for
-from lineweave.operators.intervals import containment_join, merge_intervals, remap_through_stages
+from lineweave.operators.intervals import (containment_join, merge_intervals, merge_intervals_by_blocks,
+                                          remap_through_stages, uncovered_gaps)
 
 
 def test_containment_join_matches_brute_force(spark):
@@ -28,6 +29,27 @@ def test_merge_intervals_merges_touching(spark):
     assert sorted((r["lo"], r["hi"]) for r in merge_intervals(df, ["k"]).collect()) == [(1, 5), (7, 9)]
 
 
+def test_merge_intervals_by_blocks_matches_window_merge(spark):
+    rng = random.Random(8)
+    rows = []
+    for k in ("a", "b", "c"):
+        for _ in range(150):
+            lo = rng.choice([rng.randrange(0, 300), rng.randrange(0, 1 << 40)])
+            rows.append((k, lo, lo + rng.choice([0, 1, 5, 70, 1 << 17, 1 << 35])))
+    rows += [("a", 1, 3), ("a", 3, 5), ("a", 1, 3)]
+    df = spark.createDataFrame(rows, "k string, lo bigint, hi bigint")
+    plain = sorted(merge_intervals(df, ["k"]).collect())
+    assert sorted(merge_intervals_by_blocks(df, ["k"]).collect()) == plain
+
+
+def test_uncovered_gaps(spark):
+    rules = spark.createDataFrame([("k", 2, 5), ("k", 4, 8), ("k", 10, 12), ("k", 12, 13)],
+                                  "k string, lo bigint, hi bigint")
+    extents = spark.createDataFrame([("k", 20), ("empty", 7)], "k string, extent_hi bigint")
+    got = sorted((r["k"], r["lo"], r["hi"]) for r in uncovered_gaps(rules, extents, ["k"]).collect())
+    assert got == [("empty", 0, 7), ("k", 0, 2), ("k", 8, 10), ("k", 13, 20)]
+
+
 def brute_remap(values, rules, stages):
     for s in stages:
         out = set()

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lineweave.operators.running import running_count, running_max_before
+from lineweave.operators.running import running_count, running_max_before, running_max_by_value
 
 
 def frame(spark):
@@ -26,3 +26,17 @@ def test_running_max_before_matches_plain_window(spark):
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     exp = df.withColumn("m", F.max("v").over(w))
     assert sorted(got.select("k", "pos", "m").collect()) == sorted(exp.select("k", "pos", "m").collect())
+
+
+def test_running_max_by_value_matches_plain_window(spark):
+    rng = random.Random(5)
+    # Order values that share and differ in each 16-bit digit, up to 2^50.
+    spots = [rng.randrange(0, 1 << 50) for _ in range(6)]
+    orders = {o + rng.randrange(0, 1 << rng.choice([3, 17, 33])) for o in spots for _ in range(40)}
+    rows = [(k, o, rng.choice([None, rng.randrange(0, 1000)])) for k in ("a", "b") for o in orders if rng.random() < 0.8]
+    df = spark.createDataFrame(rows, "k string, pos bigint, v bigint")
+    for inclusive, end in ((False, -1), (True, Window.currentRow)):
+        got = running_max_by_value(df, ["k"], "pos", "v", "m", inclusive=inclusive)
+        w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, end)
+        exp = df.withColumn("m", F.max("v").over(w))
+        assert sorted(got.select("k", "pos", "m").collect()) == sorted(exp.select("k", "pos", "m").collect())
