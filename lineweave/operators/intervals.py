@@ -123,7 +123,7 @@ def overlap_images(current: DataFrame, blocks_of_rules: DataFrame, keys, file_ke
 
 
 def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file_key: str = "dataset_id",
-                         every_stage: bool = True) -> DataFrame:
+                         every_stage: bool = True, write_last: bool = True) -> DataFrame:
     """Send interval sets through ordered stages of shift rules.
 
     ``starts``: keys (including ``file_key``), lo, hi - the set at stage 0 per key.
@@ -136,11 +136,13 @@ def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file
     when ``every_stage`` is False. Uncovered parts are handled by adding, per file and
     stage, identity rules for the gaps between the rules within an extent that holds
     every reachable value. Each stage's set is written to the scratch area, which
-    keeps every plan small and computes no stage twice.
+    keeps every plan small and computes no stage twice; with ``every_stage`` and
+    ``write_last`` both False the last stage is left unwritten, for a caller that
+    reads the result once.
     """
     keys = list(keys)
     rules = materialize(rules.where(F.col("lo") < F.col("hi")).select(file_key, "stage_no", "lo", "hi", "delta"), "rules")
-    starts = materialize(starts.where(F.col("lo") < F.col("hi")).select(*keys, "lo", "hi"), "starts")
+    starts = starts.where(F.col("lo") < F.col("hi")).select(*keys, "lo", "hi")
     reach = (starts.select(file_key, F.col("hi").alias("top"))
                    .unionByName(rules.select(file_key, F.col("hi").alias("top")))
                    .unionByName(rules.select(file_key, (F.col("hi") + F.col("delta")).alias("top"))))
@@ -158,9 +160,11 @@ def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file
     current = materialize(
         merge_intervals(starts.where(F.col("lo") < F.col("hi")).join(levels, file_key), keys + ["levels"]), "stage")
     out = [current.select(*keys, F.lit(0).alias("stage_no"), "lo", "hi")]
-    for s in stages:
+    for i, s in enumerate(stages):
         images = overlap_images(current, full.where(F.col("stage_no") == s), keys, file_key)
-        current = materialize(merge_intervals(images, keys + ["levels"]), "stage")
+        current = merge_intervals(images, keys + ["levels"])
+        if every_stage or write_last or i + 1 < len(stages):
+            current = materialize(current, "stage")
         out.append(current.select(*keys, F.lit(s).alias("stage_no"), "lo", "hi"))
     if not every_stage:
         return out[-1]

@@ -126,14 +126,16 @@ class AlmanacFrames:
         return seed_pairs(self.annotated).where(F.col("length") > 0).select("dataset_id", "range_no", "lo", "hi")
 
     def point_sets(self, every_stage: bool = True) -> DataFrame:
-        """Per seed point and stage, its values as disjoint intervals."""
+        """Per seed point and stage, its values as disjoint intervals (only the last
+        stage, unwritten, when ``every_stage`` is False)."""
         return remap_through_stages(self.point_starts(), self.rules, self.stages.order, ["dataset_id", "pos"],
-                                    every_stage=every_stage)
+                                    every_stage=every_stage, write_last=every_stage)
 
     def range_sets(self, every_stage: bool = True) -> DataFrame:
-        """Per non-empty seed range and stage, its reachable values as disjoint intervals."""
+        """Per non-empty seed range and stage, its reachable values as disjoint intervals
+        (only the last stage, unwritten, when ``every_stage`` is False)."""
         return remap_through_stages(self.range_starts(), self.rules, self.stages.order, ["dataset_id", "range_no"],
-                                    every_stage=every_stage)
+                                    every_stage=every_stage, write_last=every_stage)
 
     def final_sets(self) -> DataFrame:
         """Points (kind 0, id = pos) and ranges (kind 1, id = range_no) after the last stage, in one pass."""
