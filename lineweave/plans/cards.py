@@ -73,8 +73,10 @@ class CardFrames:
         self.matched = with_matches(self.cards)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "CardFrames":
-        return cls(current_lines_of(spark, data_dir, "card_lines"))
+    def load(cls, spark: SparkSession, data_dir: str, staged: bool = False) -> "CardFrames":
+        """The card frames of ``data_dir``; ``staged`` writes the current lines once
+        (see ``current_lines_of``) for jobs that read the cards on many branches."""
+        return cls(current_lines_of(spark, data_dir, "card_lines", staged=staged))
 
     def cascade(self) -> DataFrame:
         return cascade_copies(cascade_input(self.matched))
@@ -117,12 +119,12 @@ def card_copy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CardFrames.load(spark, data_dir).cascade().select(
+    return CardFrames.load(spark, data_dir, staged=True).cascade().select(
         "dataset_id", "line_no", "card_id", F.col("reach").alias("matches"), "copies")
 
 
 def cascade_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = CardFrames.load(spark, data_dir)
+    c = CardFrames.load(spark, data_dir, staged=True)
     totals = c.cascade().groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("cards"), exact_total("copies").alias("total_copies"))
     return _zero(c.files().join(totals, "dataset_id", "left"), ["cards"]).select(
@@ -130,24 +132,24 @@ def cascade_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CardFrames.load(spark, data_dir).cascade().groupBy("dataset_id", "segment_no").agg(
+    return CardFrames.load(spark, data_dir, staged=True).cascade().groupBy("dataset_id", "segment_no").agg(
         F.min("card_id").alias("first_id"), F.max("card_id").alias("last_id"),
         F.count(F.lit(1)).alias("cards"), exact_total("copies").alias("total_copies"))
 
 
 def longest_cascade_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CardFrames.load(spark, data_dir).cascade().groupBy("dataset_id").agg(
+    return CardFrames.load(spark, data_dir, staged=True).cascade().groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("cards"), F.max("depth").alias("longest_path"))
 
 
 def card_copy_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = CardFrames.load(spark, data_dir)
+    c = CardFrames.load(spark, data_dir, staged=True)
     inp = cascade_input(c.matched)
     return expand_levels(inp.select("dataset_id", "line_no"), band_edges(inp))
 
 
 def cards_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = CardFrames.load(spark, data_dir)
+    c = CardFrames.load(spark, data_dir, staged=True)
     totals = c.cascade().groupBy("dataset_id").agg(exact_total("copies").alias("total_copies"))
     violations = c.cards.groupBy("dataset_id", "card_id").count().where(F.col("count") >= 2) \
                   .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("id_violations"))

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.sources.deliveries import current_lines
+from lineweave.sources.store import materialize
 from lineweave.sources.tables import read_line_table
 
 
-def current_lines_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Current lines of one line table: dataset_id, line_no, value, loaded_at."""
-    return current_lines(read_line_table(spark, data_dir, table)).drop("deliveries")
+def current_lines_of(spark: SparkSession, data_dir: str, table: str, staged: bool = False) -> DataFrame:
+    """Current lines of one line table: dataset_id, line_no, value, loaded_at.
+
+    With ``staged=True`` they are written once to the scratch area and read back,
+    for jobs that read them on many branches: deliveries are then resolved (one
+    shuffle of the raw table) once per job instead of once per branch.
+    """
+    lines = current_lines(read_line_table(spark, data_dir, table)).drop("deliveries")
+    return materialize(lines, f"{table}-current") if staged else lines
