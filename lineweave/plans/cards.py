@@ -51,6 +51,22 @@ def overlap_summary(matched: DataFrame) -> DataFrame:
         F.try_sum(exact_score(F.col("matches"))).cast("double").alias("score_sum"))
 
 
+def line_overlap_summary(lines: DataFrame) -> DataFrame:
+    """``overlap_summary`` straight from current lines, in one aggregation: lines that
+    are not cards count for nothing, so every file with a current line gets its row
+    without a second pass to list the files."""
+    s = F.regexp_replace("value", " +", " ")
+    is_card = s.rlike(CARD_PATTERN)
+    shared = F.array_intersect(non_empty_fields(F.regexp_extract(s, CARD_PATTERN, 2)),
+                               non_empty_fields(F.regexp_extract(s, CARD_PATTERN, 3)))
+    m = F.when(is_card, F.size(shared))
+    per_line = lines.select("dataset_id", is_card.alias("is_card"), m.alias("matches"))
+    return per_line.groupBy("dataset_id").agg(
+        F.count_if("is_card").alias("cards"),
+        F.count_if(F.col("matches") >= 1).alias("matching_cards"),
+        F.try_sum(exact_score(F.col("matches"))).cast("double").alias("score_sum"))
+
+
 def cascade_input(matched: DataFrame) -> DataFrame:
     return matched.select("dataset_id", "line_no", "card_id", F.col("matches").alias("reach"))
 
@@ -103,9 +119,8 @@ def card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def set_overlap_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = CardFrames.load(spark, data_dir)
-    out = c.files().join(overlap_summary(c.matched), "dataset_id", "left")
-    return _zero(out, ["cards", "matching_cards"]).select("dataset_id", "cards", "matching_cards", "score_sum")
+    return line_overlap_summary(current_lines_of(spark, data_dir, "card_lines")).select(
+        "dataset_id", "cards", "matching_cards", "score_sum")
 
 
 def card_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
