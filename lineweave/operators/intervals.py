@@ -55,12 +55,15 @@ def merge_intervals_by_blocks(df: DataFrame, keys, lo: str = "lo", hi: str = "hi
     Intervals are reduced to one per distinct ``lo`` (the longest); one starts a
     merged piece when its lo exceeds every earlier hi, and each belongs to the piece
     of the latest start at or before it. Both are running maxima ordered by value
-    (``running_max_by_value``). Values must be non-negative.
+    (``running_max_by_value``), which reads its input once per block level, so each
+    input is written to the scratch area first and no plan is recomputed per level.
+    Values must be non-negative.
     """
     keys = list(keys)
-    per_lo = df.groupBy(*keys, lo).agg(F.max(hi).alias(hi))
+    per_lo = materialize(df.groupBy(*keys, lo).agg(F.max(hi).alias(hi)), "interval-starts")
     prev = running_max_by_value(per_lo, keys, lo, hi, "_prev_hi")
-    starts = prev.withColumn("_start", F.when(F.col("_prev_hi").isNull() | (F.col(lo) > F.col("_prev_hi")), F.col(lo)))
+    starts = materialize(prev.withColumn(
+        "_start", F.when(F.col("_prev_hi").isNull() | (F.col(lo) > F.col("_prev_hi")), F.col(lo))), "interval-flags")
     pieces = running_max_by_value(starts, keys, lo, "_start", "_piece", inclusive=True)
     return pieces.groupBy(*keys, "_piece").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_piece")
 
@@ -77,7 +80,8 @@ def uncovered_gaps(rules: DataFrame, extents: DataFrame, keys) -> DataFrame:
     keys = list(keys)
     sentinels = extents.select(*keys, F.explode(F.array(F.lit(0).cast("bigint"), F.col("extent_hi"))).alias("lo")) \
                        .withColumn("hi", F.col("lo"))
-    pieces = merge_intervals_by_blocks(rules.select(*keys, "lo", "hi").unionByName(sentinels), keys)
+    pieces = materialize(merge_intervals_by_blocks(rules.select(*keys, "lo", "hi").unionByName(sentinels), keys),
+                         "rule-pieces")
     gaps = running_max_by_value(pieces, keys, "lo", "hi", "gap_lo").select(*keys, F.col("gap_lo").alias("lo"),
                                                                          F.col("lo").alias("hi"))
     return gaps.where(F.col("lo").isNotNull() & (F.col("lo") < F.col("hi")))

@@ -253,24 +253,25 @@ def coverage(rules: DataFrame) -> DataFrame:
 # Jobs over a data folder -------------------------------------------------------------
 
 def almanac_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sections_of(AlmanacFrames.load(spark, data_dir))
+    return sections_of(AlmanacFrames.load(spark, data_dir, staged=True))
 
 
 def almanac_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AlmanacFrames.load(spark, data_dir).rules
+    return AlmanacFrames.load(spark, data_dir, staged=True).rules
 
 
 def almanac_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file structure checks, also written to the ``almanac_structure_check`` table."""
-    return write_whole_table(spark, structure_check(AlmanacFrames.load(spark, data_dir)), "almanac_structure_check")
+    checks = structure_check(AlmanacFrames.load(spark, data_dir, staged=True))
+    return write_whole_table(spark, checks, "almanac_structure_check")
 
 
 def seed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seed_numbers(AlmanacFrames.load(spark, data_dir).annotated)
+    return seed_numbers(AlmanacFrames.load(spark, data_dir, staged=True).annotated)
 
 
 def seed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seed_pairs(AlmanacFrames.load(spark, data_dir).annotated)
+    return seed_pairs(AlmanacFrames.load(spark, data_dir, staged=True).annotated)
 
 
 def point_stage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,11 +294,11 @@ def range_stage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overlapping_pairs(AlmanacFrames.load(spark, data_dir).rules)
+    return overlapping_pairs(AlmanacFrames.load(spark, data_dir, staged=True).rules)
 
 
 def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage(AlmanacFrames.load(spark, data_dir).rules)
+    return coverage(AlmanacFrames.load(spark, data_dir, staged=True).rules)
 
 
 def remap_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,8 +93,9 @@ def test_key_violations(spark):
 
 
 def test_overlap_summary_from_lines_keeps_files_without_cards(spark):
-    rows = [("f", 1, "Card 1: 1 2 | 2 1"), ("f", 2, "no card"), ("g", 1, ""), ("g", 2, "Card  7: 5 | 6")]
+    rows = [("f", 1, "Card 1: 1 2 | 2 1"), ("f", 2, "no card"), ("g", 1, ""), ("g", 2, "Card  7: 5 | 6"),
+            ("h", 1, "x")]
     lines = spark.createDataFrame(rows, "dataset_id string, line_no bigint, value string")
     got = {r["dataset_id"]: (r["cards"], r["matching_cards"], r["score_sum"])
-           for r in cards.line_overlap_summary(lines.union(spark.createDataFrame([("h", 1, "x")], lines.schema))).collect()}
+           for r in cards.line_overlap_summary(lines).collect()}
     assert got == {"f": (1, 1, 2.0), "g": (1, 0, None), "h": (0, 0, None)}
