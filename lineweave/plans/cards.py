@@ -130,7 +130,7 @@ def card_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_copy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return band_edges(cascade_input(CardFrames.load(spark, data_dir).matched))
+    return band_edges(cascade_input(CardFrames.load(spark, data_dir, staged=True).matched))
 
 
 def card_copies(spark: SparkSession, data_dir: str) -> DataFrame:
