@@ -21,8 +21,9 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHUNK_CHARS = 1 << 15
@@ -130,22 +131,41 @@ def join_chunks(chunks: list[tuple[bytes, list[int], list[int]]]) -> bytes:
     return b"".join(parts)
 
 
-def encode_texts(docs: DataFrame, rank_lines: bytes, text_col: str = "text", out: str = "token_ids",
-                 pattern: str = SPLIT_PATTERN, chunk_chars: int = CHUNK_CHARS,
-                 overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
-    """All columns of ``docs`` but the text, and ``out``: the ids as little-endian 32-bit integers."""
+def decoded(ids: bytes, table: list[bytes]) -> bytes:
+    """The bytes that ids stand for; ``table`` holds the bytes of each id."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def token_ids(ids: bytes, table: list[bytes]) -> tuple:
+    return (ids,)
+
+
+def digests(ids: bytes, table: list[bytes]) -> tuple:
+    return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded(ids, table)).hexdigest()
+
+
+def encode_texts(docs: DataFrame, rank_lines: bytes, text_col: str = "text", derive=token_ids,
+                 schema: str = "token_ids binary", pattern: str = SPLIT_PATTERN,
+                 chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
+    """All columns of ``docs`` but the text, and the columns in ``schema``.
+
+    ``derive`` makes these from a text's ids (little-endian 32-bit integers) and the bytes of
+    each id; by default they are the ids themselves. It runs where the ids are made, so ids
+    that nobody asks for don't leave the Python worker. Columns of the same names are replaced.
+    """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(rank_lines)
-    keep = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, out)]
+    names = StructType.fromDDL(schema).names
+    keep = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, *names)]
     rows = docs.select(F.struct(*keep).alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     long_text = F.length("_text") > chunk_chars + overlap_chars
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        enc, _ = encoder(ranks.value, pattern)
-        return texts.map(lambda t: id_bytes(enc.encode_ordinary(t)))
+    @F.pandas_udf(schema)
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        enc, table = encoder(ranks.value, pattern)
+        return pd.DataFrame([derive(id_bytes(enc.encode_ordinary(t)), table) for t in texts], columns=names)
 
-    short = rows.where(~long_text).select("_row", encode("_text").alias("_ids"))
+    short = rows.where(~long_text).select("_row", encode("_text").alias("_out"))
 
     def cut(frames):
         for frame in frames:
@@ -167,7 +187,8 @@ def encode_texts(docs: DataFrame, rank_lines: bytes, text_col: str = "text", out
         frame = frame.sort_values("_start")
         ids = join_chunks([(i, list(p), list(c)) for i, p, c in
                            zip(frame["_ids"], frame["_places"], frame["_counts"])])
-        return pd.DataFrame({"_key": frame["_key"].iloc[:1], "_ids": [ids]})
+        values = derive(ids, encoder(ranks.value, pattern)[1])
+        return pd.DataFrame([(frame["_key"].iloc[0], *values)], columns=["_key", *names])
 
     keyed = rows.where(long_text).withColumn("_key", F.sha2("_text", 256))
     chunks = (keyed.select("_key", "_text")
@@ -175,19 +196,20 @@ def encode_texts(docs: DataFrame, rank_lines: bytes, text_col: str = "text", out
               .dropDuplicates(["_key", "_start"]))
     pieces = chunks.mapInPandas(
         encode_chunks, "_key string, _start long, _ids binary, _places array<long>, _counts array<long>")
-    joined = pieces.groupBy("_key").applyInPandas(join_text, "_key string, _ids binary")
+    joined = pieces.groupBy("_key").applyInPandas(join_text, f"_key string, {schema}").select(
+        "_key", F.struct(*names).alias("_out"))
     encoded = short.unionByName(keyed.select("_key", "_row").join(joined, "_key").drop("_key"))
-    return encoded.select("_row.*", F.col("_ids").alias(out))
+    return encoded.select("_row.*", "_out.*")
 
 
-def decode_ids(ids, rank_lines: bytes, spark: SparkSession):
-    """Column of the bytes that a column of ids (as ``encode_texts`` gives them) stands for."""
+def decode_ids(ids: Column, rank_lines: bytes, spark: SparkSession) -> Column:
+    """The bytes that a column of ids (as ``encode_texts`` gives them) stands for."""
     ranks = spark.sparkContext.broadcast(rank_lines)
 
     @F.pandas_udf("binary")
     def decode(values: pd.Series) -> pd.Series:
-        _, table = encoder(ranks.value)
-        return values.map(lambda v: b"".join(map(table.__getitem__, np.frombuffer(v, "<u4").tolist())))
+        table = encoder(ranks.value)[1]
+        return values.map(lambda v: decoded(v, table))
 
     return decode(ids)
 
@@ -202,9 +224,5 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """``encoded_documents`` for any table with doc_id and text; other columns are kept."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    encoded = encode_texts(docs, ranks)
-    return encoded.select(
-        *[c for c in encoded.columns if c not in ("token_ids", "n_tokens", "ids_sha256", "decoded_sha256")],
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("token_ids"), ranks, docs.sparkSession), 256).alias("decoded_sha256"))
+    return encode_texts(docs, ranks, derive=digests,
+                        schema="n_tokens long, ids_sha256 string, decoded_sha256 string")
