@@ -214,15 +214,22 @@ def decode_ids(ids: Column, rank_lines: bytes, spark: SparkSession) -> Column:
     return decode(ids)
 
 
+def _ids_and_digest(ids: bytes, table: list[bytes]) -> tuple:
+    return len(ids) // 4, ids, hashlib.sha256(decoded(ids, table)).hexdigest()
+
+
+def _default_ranks(tokenizer_dir: str | None) -> bytes:
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def encoded_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with n_tokens, token_ids and a digest of the text decoded from them, instead of the text."""
+    return encode_texts(docs, _default_ranks(tokenizer_dir), derive=_ids_and_digest,
+                        schema="n_tokens long, token_ids binary, decoded_sha256 string")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of ids and digests of the ids and of the text decoded from them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return token_digests(docs, tokenizer_dir)
-
-
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``encoded_documents`` for any table with doc_id and text; other columns are kept."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    ranks = read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    return encode_texts(docs, ranks, derive=digests,
+    return encode_texts(docs, _default_ranks(tokenizer_dir), derive=digests,
                         schema="n_tokens long, ids_sha256 string, decoded_sha256 string")
