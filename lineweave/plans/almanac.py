@@ -80,7 +80,7 @@ def seed_numbers(annotated: DataFrame) -> DataFrame:
     seeds = annotated.where("is_seeds")
     single = seeds.groupBy("dataset_id").count().where(F.col("count") == 1).select("dataset_id")
     nums = seeds.join(single, "dataset_id").select(
-        "dataset_id", F.posexplode(digit_runs(F.substring("value", len(SEEDS_LABEL) + 1, 1 << 30))).alias("p", "v"))
+        "dataset_id", F.posexplode(digit_runs(F.substr("value", F.lit(len(SEEDS_LABEL) + 1)))).alias("p", "v"))
     return nums.select("dataset_id", (F.col("p") + 1).cast("int").alias("pos"), F.col("v").cast("bigint").alias("value"))
 
 
@@ -207,7 +207,7 @@ def structure_check(a: AlmanacFrames) -> DataFrame:
         F.count_if(F.col("count") >= 2).cast("int").alias("stages_repeated"))
     per_file = ann.groupBy("dataset_id").agg(
         F.count_if("is_seeds").alias("seeds_lines"),
-        F.sum(F.when(F.col("is_seeds"), F.size(digit_runs(F.substring("value", len(SEEDS_LABEL) + 1, 1 << 30)))))
+        F.sum(F.when(F.col("is_seeds"), F.size(digit_runs(F.substr("value", F.lit(len(SEEDS_LABEL) + 1))))))
          .cast("bigint").alias("seed_numbers"),
         F.count_if(F.col("is_rule") & (F.col("length") == 0)).alias("zero_length_rules"),
         F.count_if((F.col("value") != "") & ~F.col("is_seeds") & F.col("header_stage").isNull()

@@ -1,23 +1,24 @@
 -- Per game record: colour maxima, the limit check and the power.
-WITH cur AS (
+WITH latest AS (
     SELECT dataset_id, line_no, arg_max(value, loaded_at) AS value
-    FROM game_lines WHERE value IS NOT NULL GROUP BY dataset_id, line_no
+    FROM game_lines WHERE value IS NOT NULL GROUP BY ALL
 ),
-rest AS (SELECT dataset_id, line_no, regexp_replace(value, '^Game [1-9]+: ', '') AS r FROM cur),
-obs AS (SELECT dataset_id, line_no, unnest(string_split(r, '; ')) AS o FROM rest WHERE r <> ''),
-counts AS (
-    SELECT dataset_id, line_no,
-           coalesce(nullif(regexp_extract(o, '([0-9]+) red', 1), '')::BIGINT, 0) AS red,
-           coalesce(nullif(regexp_extract(o, '([0-9]+) green', 1), '')::BIGINT, 0) AS green,
-           coalesce(nullif(regexp_extract(o, '([0-9]+) blue', 1), '')::BIGINT, 0) AS blue
-    FROM obs
+split AS (
+    SELECT dataset_id, line_no, string_split(regexp_replace(value, '^Game [1-9]+: ', ''), '; ') AS parts
+    FROM latest WHERE regexp_replace(value, '^Game [1-9]+: ', '') <> ''
 ),
-lim AS (
-    SELECT max(max_count) FILTER (WHERE category = 'red') AS r, max(max_count) FILTER (WHERE category = 'green') AS g,
-           max(max_count) FILTER (WHERE category = 'blue') AS b FROM category_limits
-)
-SELECT dataset_id, line_no, count(*)::INTEGER AS observations, max(red) AS red_max, max(green) AS green_max,
-       max(blue) AS blue_max,
-       (max(red) <= any_value(lim.r) AND max(green) <= any_value(lim.g) AND max(blue) <= any_value(lim.b)) AS within_limits,
-       (max(red) * max(green) * max(blue))::BIGINT AS power
-FROM counts, lim GROUP BY dataset_id, line_no
+amounts AS (
+    SELECT s.dataset_id, s.line_no, n.obs_no, c.category, c.max_count,
+           coalesce(TRY_CAST(regexp_extract(s.parts[n.obs_no], '([0-9]+) ' || c.category, 1) AS BIGINT), 0) AS amount
+    FROM split s, unnest(range(1, len(s.parts) + 1)) AS n(obs_no), category_limits c
+),
+peaks AS (
+    SELECT dataset_id, line_no, category, max(amount) AS peak, bool_and(amount <= max_count) AS fits
+    FROM amounts GROUP BY ALL
+),
+observed AS (SELECT dataset_id, line_no, len(parts)::INTEGER AS observations FROM split)
+SELECT dataset_id, line_no, any_value(observations) AS observations,
+       any_value(peak) FILTER (category = 'red') AS red_max, any_value(peak) FILTER (category = 'green') AS green_max,
+       any_value(peak) FILTER (category = 'blue') AS blue_max, bool_and(fits) AS within_limits,
+       list_reduce(list(peak), lambda x, y: x * y)::BIGINT AS power
+FROM peaks JOIN observed USING (dataset_id, line_no) GROUP BY dataset_id, line_no

@@ -1,16 +1,19 @@
 -- One row per observation of every game line, with the count of each colour.
-WITH cur AS (
+WITH latest AS (
     SELECT dataset_id, line_no, arg_max(value, loaded_at) AS value
-    FROM game_lines WHERE value IS NOT NULL GROUP BY dataset_id, line_no
+    FROM game_lines WHERE value IS NOT NULL GROUP BY ALL
 ),
-rest AS (SELECT dataset_id, line_no, regexp_replace(value, '^Game [1-9]+: ', '') AS r FROM cur),
-obs AS (
-    SELECT dataset_id, line_no, unnest(string_split(r, '; ')) AS o,
-           generate_subscripts(string_split(r, '; '), 1) AS obs_no
-    FROM rest WHERE r <> ''
+split AS (
+    SELECT dataset_id, line_no, string_split(regexp_replace(value, '^Game [1-9]+: ', ''), '; ') AS parts
+    FROM latest WHERE regexp_replace(value, '^Game [1-9]+: ', '') <> ''
+),
+amounts AS (
+    SELECT s.dataset_id, s.line_no, n.obs_no, c.category, c.max_count,
+           coalesce(TRY_CAST(regexp_extract(s.parts[n.obs_no], '([0-9]+) ' || c.category, 1) AS BIGINT), 0) AS amount
+    FROM split s, unnest(range(1, len(s.parts) + 1)) AS n(obs_no), category_limits c
 )
 SELECT dataset_id, line_no, obs_no::INTEGER AS obs_no,
-       coalesce(nullif(regexp_extract(o, '([0-9]+) red', 1), '')::BIGINT, 0) AS red,
-       coalesce(nullif(regexp_extract(o, '([0-9]+) green', 1), '')::BIGINT, 0) AS green,
-       coalesce(nullif(regexp_extract(o, '([0-9]+) blue', 1), '')::BIGINT, 0) AS blue
-FROM obs
+       any_value(amount) FILTER (category = 'red') AS red,
+       any_value(amount) FILTER (category = 'green') AS green,
+       any_value(amount) FILTER (category = 'blue') AS blue
+FROM amounts GROUP BY dataset_id, line_no, obs_no

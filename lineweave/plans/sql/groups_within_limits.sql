@@ -1,23 +1,22 @@
 -- Per game file: records, records within the colour limits and the sum of their line numbers.
-WITH cur AS (
+WITH latest AS (
     SELECT dataset_id, line_no, arg_max(value, loaded_at) AS value
-    FROM game_lines WHERE value IS NOT NULL GROUP BY dataset_id, line_no
+    FROM game_lines WHERE value IS NOT NULL GROUP BY ALL
 ),
-rest AS (SELECT dataset_id, line_no, regexp_replace(value, '^Game [1-9]+: ', '') AS r FROM cur),
-obs AS (SELECT dataset_id, line_no, unnest(string_split(r, '; ')) AS o FROM rest WHERE r <> ''),
-counts AS (
-    SELECT dataset_id, line_no,
-           coalesce(nullif(regexp_extract(o, '([0-9]+) red', 1), '')::BIGINT, 0) AS red,
-           coalesce(nullif(regexp_extract(o, '([0-9]+) green', 1), '')::BIGINT, 0) AS green,
-           coalesce(nullif(regexp_extract(o, '([0-9]+) blue', 1), '')::BIGINT, 0) AS blue
-    FROM obs
+split AS (
+    SELECT dataset_id, line_no, string_split(regexp_replace(value, '^Game [1-9]+: ', ''), '; ') AS parts
+    FROM latest WHERE regexp_replace(value, '^Game [1-9]+: ', '') <> ''
 ),
-recs AS (
-    SELECT dataset_id, line_no, bool_and(red <= 12 AND green <= 13 AND blue <= 14) AS ok
-    FROM counts GROUP BY dataset_id, line_no
+amounts AS (
+    SELECT s.dataset_id, s.line_no, n.obs_no, c.category, c.max_count,
+           coalesce(TRY_CAST(regexp_extract(s.parts[n.obs_no], '([0-9]+) ' || c.category, 1) AS BIGINT), 0) AS amount
+    FROM split s, unnest(range(1, len(s.parts) + 1)) AS n(obs_no), category_limits c
 ),
-files AS (SELECT DISTINCT dataset_id FROM cur)
-SELECT f.dataset_id, count(r.line_no)::BIGINT AS records,
-       count(*) FILTER (WHERE r.ok)::BIGINT AS within_limits,
-       sum(r.line_no) FILTER (WHERE r.ok)::BIGINT AS id_sum
-FROM files f LEFT JOIN recs r USING (dataset_id) GROUP BY f.dataset_id
+peaks AS (
+    SELECT dataset_id, line_no, category, max(amount) AS peak, bool_and(amount <= max_count) AS fits
+    FROM amounts GROUP BY ALL
+),
+records AS (SELECT dataset_id, line_no, bool_and(fits) AS fits FROM peaks GROUP BY ALL)
+SELECT dataset_id, count(r.line_no)::BIGINT AS records, count_if(coalesce(r.fits, false))::BIGINT AS within_limits,
+       sum(CASE WHEN r.fits THEN r.line_no END)::BIGINT AS id_sum
+FROM latest LEFT JOIN records r USING (dataset_id, line_no) GROUP BY dataset_id

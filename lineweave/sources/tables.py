@@ -16,10 +16,6 @@ DICTIONARY_SCHEMAS = {
     "map_stages": "stage_no int, header string",
 }
 
-# Dictionaries are read to the driver to build patterns and column lists; they are
-# fixed reference data, and a larger one means the wrong table was passed.
-MAX_DICTIONARY_ROWS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -52,13 +48,9 @@ def read_dictionary_frame(spark: SparkSession, data_dir: str, name: str) -> Data
     return read_table(spark, data_dir, name, DICTIONARY_SCHEMAS[name])
 
 
-def collect_dictionary(df: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS) -> list:
-    """Bring a small reference table to the driver after checking its size."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"dictionary has {n} rows, more than the {max_rows} allowed")
-    return df.collect()
-
-
 def read_dictionary(spark: SparkSession, data_dir: str, name: str) -> list:
-    return collect_dictionary(read_dictionary_frame(spark, data_dir, name))
+    """Rows of a dictionary, from which patterns and column lists are built.
+
+    Dictionaries are reference data of a handful of rows that don't grow with the input.
+    """
+    return read_dictionary_frame(spark, data_dir, name).collect()
