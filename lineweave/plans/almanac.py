@@ -75,25 +75,28 @@ def stage_rules(annotated: DataFrame) -> DataFrame:
         (F.col("dest") - F.col("source")).alias("delta"))
 
 
+def seed_lists(annotated: DataFrame) -> DataFrame:
+    """dataset_id and numbers: the seeds line of files with exactly one seeds line."""
+    digits = digit_runs(F.substr("value", F.lit(len(SEEDS_LABEL) + 1)))
+    lists = annotated.where("is_seeds").select("dataset_id", F.transform(digits, lambda d: d.cast("bigint")).alias("numbers"))
+    return lists.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"), F.any_value("numbers").alias("numbers")).where(
+        "n = 1").drop("n")
+
+
 def seed_numbers(annotated: DataFrame) -> DataFrame:
-    """dataset_id, pos, value of the seeds line of files with exactly one seeds line."""
-    seeds = annotated.where("is_seeds")
-    single = seeds.groupBy("dataset_id").count().where(F.col("count") == 1).select("dataset_id")
-    nums = seeds.join(single, "dataset_id").select(
-        "dataset_id", F.posexplode(digit_runs(F.substr("value", F.lit(len(SEEDS_LABEL) + 1)))).alias("p", "v"))
-    return nums.select("dataset_id", (F.col("p") + 1).cast("int").alias("pos"), F.col("v").cast("bigint").alias("value"))
+    """dataset_id, pos, value of every number on the seeds line."""
+    return seed_lists(annotated).select("dataset_id", F.posexplode("numbers").alias("p", "value")).select(
+        "dataset_id", (F.col("p") + 1).cast("int").alias("pos"), "value")
 
 
 def seed_pairs(annotated: DataFrame) -> DataFrame:
     """dataset_id, range_no, start, length, lo, hi: seed numbers paired in order."""
-    nums = seed_numbers(annotated)
-    firsts = nums.where(F.col("pos") % 2 == 1).select(
-        "dataset_id", ((F.col("pos") + 1) / 2).cast("int").alias("range_no"), F.col("value").alias("start"))
-    seconds = nums.where(F.col("pos") % 2 == 0).select(
-        "dataset_id", (F.col("pos") / 2).cast("int").alias("range_no"), F.col("value").alias("length"))
-    return firsts.join(seconds, ["dataset_id", "range_no"]).select(
-        "dataset_id", "range_no", "start", "length", F.col("start").alias("lo"),
-        (F.col("start") + F.col("length")).alias("hi"))
+    numbers = seed_lists(annotated)
+    pairs = F.transform(F.sequence(F.lit(1), F.floor(F.size("numbers") / 2).cast("int")), lambda k: F.struct(
+        k.alias("range_no"), F.element_at("numbers", 2 * k - 1).alias("start"), F.element_at("numbers", 2 * k).alias("length")))
+    return numbers.where(F.size("numbers") >= 2).select("dataset_id", F.explode(pairs).alias("r")).select(
+        "dataset_id", "r.range_no", "r.start", "r.length", F.col("r.start").alias("lo"),
+        (F.col("r.start") + F.col("r.length")).alias("hi"))
 
 
 class AlmanacFrames:

@@ -17,7 +17,7 @@ from lineweave.plans.common import current_lines_of
 from lineweave.sources.store import write_report, write_whole_table
 
 DEC = "decimal(38,0)"
-CARD_PATTERN = r"Card ([0-9]+): ([0-9 ]*) \| ([0-9 ]*)"
+CARD_PATTERN = r"Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)"
 
 
 def parse_cards(lines: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def line_overlap_summary(lines: DataFrame) -> DataFrame:
     are not cards count for nothing, so every file with a current line gets its row
     without a second pass to list the files."""
     s = F.regexp_replace("value", " +", " ")
-    is_card = s.rlike(CARD_PATTERN)
+    is_card = is_card_line()
     shared = F.array_intersect(non_empty_fields(F.regexp_extract(s, CARD_PATTERN, 2)),
                                non_empty_fields(F.regexp_extract(s, CARD_PATTERN, 3)))
     m = F.when(is_card, F.size(shared))
@@ -71,12 +71,15 @@ def cascade_input(matched: DataFrame) -> DataFrame:
     return matched.select("dataset_id", "line_no", "card_id", F.col("matches").alias("reach"))
 
 
+def is_card_line() -> F.Column:
+    return F.regexp_replace("value", " +", " ").rlike(CARD_PATTERN)
+
+
 def key_violations(lines: DataFrame, cards: DataFrame) -> DataFrame:
     """Repeated card ids per file, and (card_id NULL) the current lines that are not cards."""
     repeated = cards.groupBy("dataset_id", "card_id").agg(
         F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line")).where(F.col("lines") >= 2)
-    non_cards = lines.join(cards.select("dataset_id", "line_no"), ["dataset_id", "line_no"], "left_anti")
-    missing = non_cards.groupBy("dataset_id").agg(
+    missing = lines.where(~is_card_line()).groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line")).select(
         "dataset_id", F.lit(None).cast("bigint").alias("card_id"), "lines", "first_line")
     return repeated.unionByName(missing)

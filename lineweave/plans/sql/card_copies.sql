@@ -6,10 +6,10 @@ WITH RECURSIVE cur AS (
 sq AS (SELECT dataset_id, line_no, regexp_replace(value, ' +', ' ', 'g') AS s FROM cur),
 parsed AS (
     SELECT dataset_id, line_no,
-           regexp_extract(s, 'Card ([0-9]+): ([0-9 ]*) \| ([0-9 ]*)', 1)::BIGINT AS card_id,
-           list_filter(string_split(regexp_extract(s, 'Card ([0-9]+): ([0-9 ]*) \| ([0-9 ]*)', 2), ' '), lambda x: x <> '') AS l,
-           list_filter(string_split(regexp_extract(s, 'Card ([0-9]+): ([0-9 ]*) \| ([0-9 ]*)', 3), ' '), lambda x: x <> '') AS r
-    FROM sq WHERE regexp_matches(s, 'Card ([0-9]+): ([0-9 ]*) \| ([0-9 ]*)')
+           regexp_extract(s, 'Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)', 1)::BIGINT AS card_id,
+           list_filter(string_split(regexp_extract(s, 'Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)', 2), ' '), lambda x: x <> '') AS l,
+           list_filter(string_split(regexp_extract(s, 'Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)', 3), ' '), lambda x: x <> '') AS r
+    FROM sq WHERE regexp_matches(s, 'Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)')
 ),
 cards AS (SELECT dataset_id, line_no, card_id, len(list_distinct(list_filter(l, lambda x: list_contains(r, x)))) AS m FROM parsed),
 edges AS (

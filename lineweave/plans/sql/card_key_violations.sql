@@ -6,8 +6,8 @@ WITH cur AS (
 sq AS (SELECT dataset_id, line_no, regexp_replace(value, ' +', ' ', 'g') AS s FROM cur),
 tagged AS (
     SELECT dataset_id, line_no,
-           CASE WHEN regexp_matches(s, 'Card ([0-9]+): ([0-9 ]*) \| ([0-9 ]*)')
-                THEN regexp_extract(s, 'Card ([0-9]+): ([0-9 ]*) \| ([0-9 ]*)', 1)::BIGINT END AS card_id
+           CASE WHEN regexp_matches(s, 'Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)')
+                THEN regexp_extract(s, 'Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)', 1)::BIGINT END AS card_id
     FROM sq
 )
 SELECT dataset_id, card_id, count(*) AS lines, min(line_no) AS first_line
