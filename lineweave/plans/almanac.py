@@ -20,7 +20,8 @@ from lineweave.functions.text import digit_runs
 from lineweave.operators.intervals import containment_join, merge_intervals_by_blocks, remap_through_stages
 from lineweave.operators.running import running_count
 from lineweave.plans.common import current_lines_of
-from lineweave.sources.store import materialize, write_report, write_whole_table
+from lineweave.sources.keyed import write_report
+from lineweave.sources.store import materialize, write_whole_table
 from lineweave.sources.tables import read_dictionary
 
 RULE_PATTERN = r"\A([0-9]+) ([0-9]+) ([0-9]+)\z"

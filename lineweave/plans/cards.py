@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lineweave.functions.text import non_empty_fields
 from lineweave.operators.cascade import band_edges, cascade_copies, exact_total, expand_levels
 from lineweave.plans.common import current_lines_of
-from lineweave.sources.store import write_report, write_whole_table
+from lineweave.sources.keyed import write_report
+from lineweave.sources.store import write_whole_table
 
 DEC = "decimal(38,0)"
 CARD_PATTERN = r"Card ([0-9]+): ([0-9 ]+) \| ([0-9 ]+)"

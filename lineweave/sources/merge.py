@@ -1,21 +1,9 @@
 """Keeping a stored current-lines table up to date by merging batches of deliveries.
 
-The stored table is keyed by (source, dataset_id, line_no) and holds each key's
-latest non-null delivery. Merging is "keep the later delivery per key", which gives
-the same table whatever the batch split or order and when a batch is merged twice.
-
-The table is partitioned by a hash bucket of the key, and a batch rewrites only the
-buckets it touches. Each merge is two steps, recorded in a commit log table next to
-the data:
-
-1. the touched buckets, merged, are written to a fresh staging folder in the shared
-   scratch area, then a ``staged`` row is appended to the log;
-2. the staged buckets replace the stored ones (dynamic partition overwrite), then a
-   ``committed`` row is appended.
-
-A restart reads the log: committed batches are skipped, a batch that was staged but
-not committed is finished from its staging folder, and anything else is merged
-again, which is harmless. No stored row is lost or doubled.
+The table holds each line's latest non-null delivery. Batches are consecutive time ranges. With
+each merged batch the table remembers how many rows the batch had and a sum of their hashes. A
+later run merges exactly those batches whose rows have changed since, so deliveries that arrive
+late, in an old range, a new file or a rewritten one, are never missed.
 """
 
 from __future__ import annotations
@@ -23,107 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.session import fresh_scratch_path
-from lineweave.sources.store import try_read
+from lineweave.sources.keyed import KeyedTable
 
 KEY = ["source", "dataset_id", "line_no"]
-LOG_SCHEMA = "batch_id string, state string, staging string"
-DEFAULT_BUCKETS = 64
-
-
-def _latest(df: DataFrame) -> DataFrame:
-    """Latest non-null delivery per key."""
-    agg = (df.where(F.col("value").isNotNull())
-             .groupBy(*KEY).agg(F.max(F.struct("loaded_at", "value")).alias("l")))
-    return agg.select(*KEY, F.col("l.value").alias("value"), F.col("l.loaded_at").alias("loaded_at"))
-
-
-class LineStore:
-    """A stored current-lines table at ``path`` with its commit log at ``path/_log``."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self.log_path = f"{self.path}/_log"
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("source", "dataset_id", "line_no"), F.lit(self.buckets)).cast("int")
-
-    def log(self) -> list:
-        df = try_read(self.spark, self.log_path)
-        return [] if df is None else df.collect()
-
-    def _append_log(self, batch_id: str, state: str, staging: str) -> None:
-        self.spark.createDataFrame([(batch_id, state, staging)], LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
-
-    def _publish(self, staging: str) -> None:
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.data_path))
-
-    def stage(self, batch_id: str, batch: DataFrame) -> str:
-        """Step 1: merge the batch with the stored rows of the buckets it touches, into staging."""
-        incoming = _latest(batch).withColumn("bucket", self._bucket())
-        stored = try_read(self.spark, self.data_path)
-        if stored is not None:
-            touched = incoming.select("bucket").distinct()
-            old = stored.join(touched, "bucket", "left_semi").select(*KEY, "value", "loaded_at", "bucket")
-            both = old.unionByName(incoming)
-            agg = both.groupBy(*KEY, "bucket").agg(F.max(F.struct("loaded_at", "value")).alias("l"))
-            incoming = agg.select(*KEY, F.col("l.value").alias("value"), F.col("l.loaded_at").alias("loaded_at"), "bucket")
-        staging = fresh_scratch_path(self.spark, "merge")
-        incoming.write.parquet(staging)
-        self._append_log(batch_id, "staged", staging)
-        return staging
-
-    def commit(self, batch_id: str, staging: str) -> None:
-        """Step 2: replace the touched buckets by the staged ones."""
-        self._publish(staging)
-        self._append_log(batch_id, "committed", staging)
+SCHEMA = "source string, dataset_id string, line_no bigint, value string, loaded_at timestamp_ntz"
+LINES_PER_BUCKET = 4096
 
-    def merge(self, batch_id: str, batch: DataFrame) -> None:
-        """Merge one batch as an upsert; merging it again changes nothing."""
-        self.commit(batch_id, self.stage(batch_id, batch))
 
-    def resume(self) -> set:
-        """Finish batches that were staged but not committed; return the committed batch ids."""
-        entries = self.log()
-        committed = {r["batch_id"] for r in entries if r["state"] == "committed"}
-        for r in entries:
-            if r["state"] == "staged" and r["batch_id"] not in committed:
-                self.commit(r["batch_id"], r["staging"])
-                committed.add(r["batch_id"])
-        return committed
+def line_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    """The current-lines table at ``path``; neighbouring lines of a file share a bucket."""
+    block = F.floor(F.col("line_no") / LINES_PER_BUCKET)
+    return KeyedTable(spark, path, SCHEMA, KEY, "loaded_at", [F.col("source"), F.col("dataset_id"), block], buckets)
 
-    def table(self) -> DataFrame:
-        stored = try_read(self.spark, self.data_path)
-        if stored is None:
-            return self.spark.createDataFrame([], "source string, dataset_id string, line_no bigint, "
-                                                  "value string, loaded_at timestamp_ntz")
-        return stored.select(*KEY, "value", "loaded_at")
 
+def delivered(raw: DataFrame) -> DataFrame:
+    """Deliveries that hold a line; null copies never change the table."""
+    return raw.where(F.col("value").isNotNull()).select(*KEY, "value", "loaded_at")
 
-def batch_bounds(raw: DataFrame, unit: str = "month") -> list:
-    """Consecutive time ranges covering the deliveries, one per ``unit`` holding rows.
 
-    Returns sorted (batch_id, start) pairs; a batch holds rows with start <= loaded_at
-    < next start. The list has one entry per calendar unit, a small driver-side list.
-    """
-    starts = raw.select(F.date_trunc(unit, "loaded_at").alias("s")).distinct().orderBy("s").collect()
-    return [(r["s"].isoformat(), r["s"]) for r in starts]
+def batch_marks(raw: DataFrame, unit: str) -> dict[str, str]:
+    """Per calendar ``unit`` with deliveries: its start, and what its rows add up to."""
+    rows = F.xxhash64(*KEY, "value", "loaded_at").cast("decimal(38,0)")
+    sums = raw.groupBy(F.date_trunc(unit, "loaded_at").cast("string").alias("start")).agg(
+        F.concat_ws("/", F.count("*"), F.sum(rows)).alias("sum"))
+    return {r["start"]: r["sum"] for r in sums.collect()}
 
 
-def merge_in_batches(store: LineStore, raw: DataFrame, unit: str = "month") -> DataFrame:
-    """Merge ``raw`` into ``store`` batch by batch, resuming after any earlier stop."""
-    done = store.resume()
-    bounds = batch_bounds(raw, unit)
-    for i, (batch_id, start) in enumerate(bounds):
-        if batch_id in done:
-            continue
-        cond = F.col("loaded_at") >= F.lit(start)
-        if i + 1 < len(bounds):
-            cond = cond & (F.col("loaded_at") < F.lit(bounds[i + 1][1]))
-        store.merge(batch_id, raw.where(cond))
+def merge_in_batches(store: KeyedTable, raw: DataFrame, unit: str = "month") -> DataFrame:
+    """Merge every batch of ``raw`` that ``store`` doesn't hold as it is now."""
+    merged = store.marks()
+    for start, total in sorted(batch_marks(raw, unit).items()):
+        if merged.get(f"{unit} {start}") != total:
+            batch = raw.where(F.date_trunc(unit, "loaded_at").cast("string") == start)
+            store.upsert(delivered(batch), {f"{unit} {start}": total})
     return store.table()

@@ -24,35 +24,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_keyed_rows(df: DataFrame, path: str, keys) -> DataFrame:
-    """Store ``df`` at ``path``, replacing stored rows whose key ``df`` covers.
-
-    Rows of keys that ``df`` does not cover are kept. The merged table is staged in
-    the shared scratch folder first, because Spark cannot overwrite a path it is
-    reading in the same job. Returns the stored rows of the keys ``df`` covers, read back.
-    """
-    spark = df.sparkSession
-    keys = list(keys)
-    staging = fresh_scratch_path(spark, "staged")
-    df.write.parquet(staging)
-    new = spark.read.schema(df.schema).parquet(staging)
-    stored = try_read(spark, path)
-    if stored is None:
-        new.write.mode("overwrite").parquet(path)
-    else:
-        kept = stored.join(new.select(*keys).distinct(), keys, "left_anti")
-        merged_path = fresh_scratch_path(spark, "merged")
-        new.unionByName(kept.select(*df.columns)).write.parquet(merged_path)
-        spark.read.schema(df.schema).parquet(merged_path).write.mode("overwrite").parquet(path)
-    written = spark.read.schema(df.schema).parquet(path)
-    return written.join(new.select(*keys).distinct(), keys, "left_semi")
-
-
-def write_report(spark: SparkSession, df: DataFrame, name: str, keys) -> DataFrame:
-    """Write a per-file report into the tables folder, keyed by ``keys``."""
-    return replace_keyed_rows(df, table_location(spark, name), keys)
-
-
 def write_whole_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a derived table (checks, quarantines) that a rerun replaces entirely."""
     return replace_table(df, table_location(spark, name))

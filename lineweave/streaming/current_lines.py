@@ -1,12 +1,9 @@
 """Current lines maintained continuously from streams of line deliveries.
 
-The six line tables are read as file streams. A streaming aggregation keyed by
-(source, dataset_id, line_no) keeps the latest non-null delivery in the state store,
-with no watermark, so a row arriving weeks late is still applied. Each micro-batch
-emits the keys it changed (update mode); ``foreachBatch`` writes them to the sink
-folder ``batch_id=<n>`` with overwrite, so a replayed batch rewrites the same folder
-and nothing is doubled. Reading the sink resolves each key to its latest row. Progress
-and state live in the checkpoint folder, so a stopped query restarts where it was.
+Each micro-batch is merged into a table keyed by line that keeps the latest delivery, so the
+stream itself has no state, rows that arrive weeks late still count, and a batch that is
+repeated after a stop changes nothing. Progress lies in a checkpoint. A file that has changed
+since it was read wouldn't be read again from there, so then the stream starts afresh.
 """
 
 from __future__ import annotations
@@ -15,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineweave.session import input_id, table_location
-from lineweave.sources.store import try_read
-from lineweave.sources.tables import LINE_SCHEMA, LINE_TABLES
-
-KEY = ["source", "dataset_id", "line_no"]
+from lineweave.sources.keyed import KeyedTable
+from lineweave.sources.merge import delivered, line_table
+from lineweave.sources.tables import LINE_SCHEMA, LINE_TABLES, read_line_table
 
 
 def line_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,45 +25,38 @@ def line_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     return reader.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
-def latest_per_key(deliveries: DataFrame, keys) -> DataFrame:
-    """Streaming aggregation: the latest non-null (loaded_at, value) per key."""
-    agg = (deliveries.where(F.col("value").isNotNull())
-                     .groupBy(*keys).agg(F.max(F.struct("loaded_at", "value")).alias("l")))
-    return agg.select(*keys, F.col("l.value").alias("value"), F.col("l.loaded_at").alias("loaded_at"))
-
-
-def _write_batch(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-    return write
+def input_files(spark: SparkSession, data_dir: str, tables) -> dict[str, str]:
+    """Size and time of change of every file of the tables."""
+    files = {}
+    for table in tables:
+        facts = read_line_table(spark, data_dir, table).select(
+            F.col("_metadata.file_path"), F.concat_ws("/", "_metadata.file_size", "_metadata.file_modification_time"))
+        files |= {r[0]: r[1] for r in facts.distinct().collect()}
+    return files
 
 
-def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink resolved per key: the row of the latest batch that changed it."""
-    stored = try_read(spark, sink)
-    if stored is None:
-        return spark.createDataFrame([], "source string, dataset_id string, line_no bigint, "
-                                         "value string, loaded_at timestamp_ntz")
-    agg = stored.groupBy(*KEY).agg(F.max(F.struct("batch_id", "loaded_at", "value")).alias("l"))
-    return agg.select(*KEY, F.col("l.value").alias("value"), F.col("l.loaded_at").alias("loaded_at"))
+def consume(store: KeyedTable, spark: SparkSession, data_dir: str, tables, start) -> None:
+    """Run ``start(checkpoint)`` to its end, from saved progress unless a known file has changed."""
+    known, files = store.marks(), input_files(spark, data_dir, tables)
+    run = int(known.get("run", 0)) + any(f"file {p}" in known and known[f"file {p}"] != v for p, v in files.items())
+    start(f"{store.path}/progress/{run}").awaitTermination()
+    store.mark({"run": str(run)} | {f"file {p}": v for p, v in files.items()})
 
 
-def start_current_lines(spark: SparkSession, streams: dict, sink: str, checkpoint: str, trigger: dict | None = None):
+def start_current_lines(streams: dict, store: KeyedTable, checkpoint: str, trigger: dict | None = None):
     """Start the query over ``streams`` (source name -> streaming DataFrame of deliveries)."""
     frames = [df.withColumn("source", F.lit(name)) for name, df in streams.items()]
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    writer = (latest_per_key(union, KEY).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_write_batch(sink)))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = (delivered(union).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: store.upsert(batch)))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def stream_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume everything available in the six tables, then return the resolved sink."""
-    base = f"{table_location(spark, 'stream_current_lines')}/{input_id(data_dir)}"
+    """Consume everything available in the six tables, then return the current lines."""
+    store = line_table(spark, f"{table_location(spark, 'stream_current_lines')}/{input_id(data_dir)}")
     streams = {t: line_stream(spark, data_dir, t) for t in LINE_TABLES}
-    query = start_current_lines(spark, streams, f"{base}/sink", f"{base}/checkpoint")
-    query.awaitTermination()
-    return read_sink(spark, f"{base}/sink")
+    consume(store, spark, data_dir, LINE_TABLES, lambda progress: start_current_lines(streams, store, progress))
+    return store.table()

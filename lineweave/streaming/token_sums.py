@@ -1,125 +1,43 @@
 """Per-file token code sums kept up to date from a stream of token line deliveries.
 
-Codes are computed per delivery in the JVM (as in ``plans.tokens``). State is kept
-per block of lines, keyed by (dataset_id, line_no div BLOCK), by
-``applyInPandasWithState``: for each line it remembers the time and code of its
-latest non-null delivery. When a later delivery arrives, the block emits the change
-(lines, coded lines and code sum) instead of the new values, so a superseded code is
-replaced, never added twice. Blocks keep state small even for one huge file, and the
-Python function runs once per touched block per micro-batch.
-
-``foreachBatch`` sums the changes per file and adds them to the previous snapshot of
-the sums, writing snapshot ``batch_id=<n>``; replaying a batch rewrites the same
-snapshot from the same inputs. The result is the latest snapshot.
+Every delivery's code is computed in the stream and merged into a table that holds one code per
+line, that of its latest delivery. A superseded code is thereby replaced, never added twice,
+however often or late a batch arrives. The sums are read off that table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from lineweave.plans.tokens import DigitWords, boundary_digit_columns
+from lineweave.plans.tokens import DigitWords, boundary_digit_columns, code_sums
 from lineweave.session import input_id, table_location
-from lineweave.sources.store import try_read
-from lineweave.streaming.current_lines import line_stream
-
-BLOCK = 4096
-EPOCH = dt.datetime(1970, 1, 1)
+from lineweave.sources.keyed import KeyedTable
+from lineweave.sources.merge import LINES_PER_BUCKET
+from lineweave.streaming.current_lines import consume, line_stream
 
-CHANGE_SCHEMA = "dataset_id string, d_lines bigint, d_coded bigint, d_sum bigint"
-STATE_SCHEMA = "line_nos array<bigint>, stamps array<bigint>, codes array<int>"
-SUMS_SCHEMA = "dataset_id string, lines bigint, coded_lines bigint, code_sum bigint"
+CODE_SCHEMA = "dataset_id string, line_no bigint, code int, loaded_at timestamp_ntz"
 
 
-def _apply_block(key, batches, state):
-    """Fold new deliveries of one block into its state and emit the per-file change."""
-    if state.exists:
-        line_nos, stamps, codes = state.get
-        known = {int(n): (int(s), None if c is None else int(c)) for n, s, c in zip(line_nos, stamps, codes)}
-    else:
-        known = {}
-    d_lines = d_coded = d_sum = 0
-    for pdf in batches:
-        for n, s, c in zip(pdf["line_no"], pdf["stamp"], pdf["code"]):
-            n, s = int(n), int(s)
-            c = None if pd.isna(c) else int(c)
-            old = known.get(n)
-            if old is not None and old[0] >= s:
-                continue
-            if old is None:
-                d_lines += 1
-            else:
-                if old[1] is not None:
-                    d_coded -= 1
-                    d_sum -= old[1]
-            if c is not None:
-                d_coded += 1
-                d_sum += c
-            known[n] = (s, c)
-    ordered = sorted(known.items())
-    state.update(([n for n, _ in ordered], [v[0] for _, v in ordered], [v[1] for _, v in ordered]))
-    if d_lines or d_coded or d_sum:
-        yield pd.DataFrame({"dataset_id": [key[0]], "d_lines": [d_lines], "d_coded": [d_coded], "d_sum": [d_sum]})
+def code_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    block = F.floor(F.col("line_no") / LINES_PER_BUCKET)
+    return KeyedTable(spark, path, CODE_SCHEMA, ["dataset_id", "line_no"], "loaded_at",
+                      [F.col("dataset_id"), block], buckets)
 
 
-def line_codes(deliveries: DataFrame, words: DigitWords) -> DataFrame:
-    """Per non-null delivery: dataset_id, line_no, stamp (microseconds) and code."""
-    stamps = deliveries.where(F.col("value").isNotNull()).select(
-        "dataset_id", "line_no", "value", "loaded_at",
-        F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("loaded_at")).alias("stamp"))
+def start_token_codes(deliveries: DataFrame, words: DigitWords, store: KeyedTable, checkpoint: str,
+                      trigger: dict | None = None):
+    """Start the query that keeps ``store`` up to date."""
     code = boundary_digit_columns(F.col("value"), words)[2]
-    return stamps.select("dataset_id", "line_no", "stamp", code.alias("code"))
-
-
-def _write_sums(spark: SparkSession, sink: str):
-    def write(changes: DataFrame, batch_id: int) -> None:
-        delta = changes.groupBy("dataset_id").agg(
-            F.sum("d_lines").alias("d_lines"), F.sum("d_coded").alias("d_coded"), F.sum("d_sum").alias("d_sum"))
-        stored = try_read(spark, sink)
-        if stored is None:
-            prev = spark.createDataFrame([], SUMS_SCHEMA)
-        else:
-            earlier = stored.where(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            prev = earlier.where(F.col("batch_id") == last).drop("batch_id") if last is not None \
-                else spark.createDataFrame([], SUMS_SCHEMA)
-        merged = prev.join(delta, "dataset_id", "full_outer").select(
-            "dataset_id",
-            (F.coalesce("lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("bigint").alias("lines"),
-            (F.coalesce("coded_lines", F.lit(0)) + F.coalesce("d_coded", F.lit(0))).cast("bigint").alias("coded_lines"),
-            (F.coalesce("code_sum", F.lit(0)) + F.coalesce("d_sum", F.lit(0))).cast("bigint").alias("code_sum"))
-        merged.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-    return write
-
-
-def start_token_sums(spark: SparkSession, deliveries: DataFrame, words: DigitWords, sink: str, checkpoint: str,
-                     trigger: dict | None = None):
-    codes = line_codes(deliveries, words).withColumn("block", F.floor(F.col("line_no") / BLOCK).cast("bigint"))
-    changes = codes.groupBy("dataset_id", "block").applyInPandasWithState(
-        _apply_block, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_sums(spark, sink)))
+    codes = deliveries.where(F.col("value").isNotNull()).select("dataset_id", "line_no", code.alias("code"), "loaded_at")
+    writer = codes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: store.upsert(batch))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_sums(spark: SparkSession, sink: str) -> DataFrame:
-    stored = try_read(spark, sink)
-    if stored is None:
-        return spark.createDataFrame([], SUMS_SCHEMA)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    out = stored.where(F.col("batch_id") == last).select("dataset_id", "lines", "coded_lines", "code_sum")
-    return out.withColumn("code_sum", F.when(F.col("coded_lines") > 0, F.col("code_sum")))
-
-
 def stream_boundary_token_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all token line deliveries as a stream, then return the per-file sums."""
-    base = f"{table_location(spark, 'stream_boundary_token_sum')}/{input_id(data_dir)}"
+    store = code_table(spark, f"{table_location(spark, 'stream_boundary_token_sum')}/{input_id(data_dir)}")
     words = DigitWords.load(spark, data_dir)
-    query = start_token_sums(spark, line_stream(spark, data_dir, "token_lines"), words,
-                             f"{base}/sink", f"{base}/checkpoint")
-    query.awaitTermination()
-    return read_sums(spark, f"{base}/sink")
+    deliveries = line_stream(spark, data_dir, "token_lines")
+    consume(store, spark, data_dir, ["token_lines"], lambda progress: start_token_codes(deliveries, words, store, progress))
+    return code_sums(store.table())

@@ -4,7 +4,8 @@ import os
 from pyspark.sql import functions as F
 
 from lineweave.sources import deliveries as dl
-from lineweave.sources.merge import LineStore, merge_in_batches
+from lineweave.sources.keyed import KeyedTable
+from lineweave.sources.merge import delivered, line_table, merge_in_batches
 from lineweave.sources.textfiles import read_numbered_lines
 
 T0 = dt.datetime(2026, 1, 1)
@@ -91,33 +92,42 @@ def test_numbered_text_lines(spark, tmp_folder):
     assert {r["source"] for r in rows} == {"token_lines"}
 
 
-def test_merge_store_any_split_and_restart(spark, tmp_folder):
+def test_merge_gives_current_lines_for_any_split(spark, tmp_folder):
     raw = raw_frame(spark)
     expected = sorted(dl.current_lines(raw, with_source=True).drop("deliveries").collect())
-
-    monthly = LineStore(spark, tmp_folder + "/monthly", buckets=4)
+    monthly = line_table(spark, tmp_folder + "/monthly", buckets=4)
     assert sorted(merge_in_batches(monthly, raw, "month").collect()) == expected
-
-    daily = LineStore(spark, tmp_folder + "/daily", buckets=4)
+    daily = line_table(spark, tmp_folder + "/daily", buckets=4)
     assert sorted(merge_in_batches(daily, raw, "day").collect()) == expected
-
-    # Merging a batch again changes nothing.
-    monthly.merge("again", raw.where(F.col("loaded_at") < t(45)))
+    monthly.upsert(delivered(raw.where(F.col("loaded_at") < t(45))))
     assert sorted(monthly.table().collect()) == expected
 
-    # A stop after staging a batch but before publishing it: the restart finishes it.
-    stopped = LineStore(spark, tmp_folder + "/stopped", buckets=4)
-    stopped.merge("early", raw.where(F.col("loaded_at") < t(30)))
-    stopped.stage("late", raw.where(F.col("loaded_at") >= t(30)))
-    assert "late" in stopped.resume()
-    assert sorted(stopped.table().collect()) == expected
-
-
-def test_keyed_rewrite_replaces_only_covered_rows(spark, tmp_folder):
-    from lineweave.sources.store import replace_keyed_rows
-    path = tmp_folder + "/report"
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "dataset_id string, n bigint")
-    assert sorted(replace_keyed_rows(first, path, ["dataset_id"]).collect()) == [("a", 1), ("b", 2)]
-    second = spark.createDataFrame([("b", 5), ("c", 6)], "dataset_id string, n bigint")
-    assert sorted(replace_keyed_rows(second, path, ["dataset_id"]).collect()) == [("b", 5), ("c", 6)]
-    assert sorted(spark.read.parquet(path).collect()) == [("a", 1), ("b", 5), ("c", 6)]
+
+def test_merge_includes_rows_that_arrive_later_in_an_old_range(spark, tmp_folder):
+    store = line_table(spark, tmp_folder + "/store", buckets=4)
+    merge_in_batches(store, raw_frame(spark))
+    state = store.state()
+    merge_in_batches(store, raw_frame(spark))
+    assert store.state() == state
+    more = raw_frame(spark, [*RAW, ("token_lines", "a", 2, "corrected", t(3)), ("token_lines", "a", 4, "new", t(2)),
+                             ("race_lines", "c", 1, "Time: 1", t(1))])
+    expected = sorted(dl.current_lines(more, with_source=True).drop("deliveries").collect())
+    assert sorted(merge_in_batches(store, more).collect()) == expected
+
+
+def test_stop_between_write_and_state_leaves_the_table_as_it_was(spark, tmp_folder):
+    store = KeyedTable(spark, tmp_folder + "/table", "k string, n bigint", ["k"], buckets=4)
+    store.upsert(spark.createDataFrame([(x, 1) for x in "abcdefgh"], "k string, n bigint"))
+    before = sorted(store.table().collect())
+    store.write_buckets(spark.createDataFrame([("a", 2)], "k string, n bigint"), store.state())
+    assert sorted(store.table().collect()) == before
+
+
+def test_update_rewrites_only_the_buckets_it_touches(spark, tmp_folder):
+    store = KeyedTable(spark, tmp_folder + "/table", "k string, n bigint", ["k"], buckets=8)
+    store.upsert(spark.createDataFrame([(x, 1) for x in "abcdefgh"], "k string, n bigint"))
+    before = store.state()
+    store.upsert(spark.createDataFrame([("a", 2), ("z", 3)], "k string, n bigint"))
+    after = store.state()
+    assert sum(after.get(k) != v for k, v in before.items()) <= 2
+    assert sorted(store.table().collect()) == [("a", 2), *[(x, 1) for x in "bcdefgh"], ("z", 3)]

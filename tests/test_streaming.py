@@ -1,11 +1,15 @@
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from lineweave.plans import tokens
 from lineweave.sources import deliveries as dl
-from lineweave.sources.tables import LINE_SCHEMA
-from lineweave.streaming.current_lines import read_sink, start_current_lines
-from lineweave.streaming.token_sums import read_sums, start_token_sums
-from tests.helpers import words
+from lineweave.sources.merge import line_table
+from lineweave.sources.tables import LINE_SCHEMA, LINE_TABLES
+from lineweave.streaming.current_lines import start_current_lines, stream_current_lines
+from lineweave.streaming.token_sums import code_table, start_token_codes, stream_boundary_token_sum
+from tests.helpers import DIGIT_WORDS, words
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -40,25 +44,54 @@ def expected_lines(spark, chunks):
 
 
 def test_stream_current_lines_with_restart(spark, tmp_folder):
-    src, sink, ck = f"{tmp_folder}/src", f"{tmp_folder}/sink", f"{tmp_folder}/ck"
+    src, ck = f"{tmp_folder}/src", f"{tmp_folder}/ck"
+    store = line_table(spark, f"{tmp_folder}/sink", buckets=4)
     write_chunks(spark, src, CHUNKS[:2])
-    start_current_lines(spark, {"token_lines": stream(spark, src)}, sink, ck).awaitTermination()
-    first = sorted(read_sink(spark, sink).collect())
-    assert first == sorted(expected_lines(spark, CHUNKS[:2]).collect())
+    start_current_lines({"token_lines": stream(spark, src)}, store, ck).awaitTermination()
+    assert sorted(store.table().collect()) == sorted(expected_lines(spark, CHUNKS[:2]).collect())
     # Stop, more data arrives, restart from saved progress.
     write_chunks(spark, src + "/more", CHUNKS[2:])
-    start_current_lines(spark, {"token_lines": stream(spark, src)}, sink, ck).awaitTermination()
-    assert sorted(read_sink(spark, sink).collect()) == sorted(expected_lines(spark, CHUNKS).collect())
+    start_current_lines({"token_lines": stream(spark, src)}, store, ck).awaitTermination()
+    assert sorted(store.table().collect()) == sorted(expected_lines(spark, CHUNKS).collect())
 
 
 def test_stream_token_sums_replace_superseded_codes(spark, tmp_folder):
-    src, sink, ck = f"{tmp_folder}/src", f"{tmp_folder}/sink", f"{tmp_folder}/ck"
+    src, ck = f"{tmp_folder}/src", f"{tmp_folder}/ck"
+    store = code_table(spark, f"{tmp_folder}/sink", buckets=4)
     write_chunks(spark, src, CHUNKS[:1])
-    start_token_sums(spark, stream(spark, src), words(), sink, ck).awaitTermination()
+    start_token_codes(stream(spark, src), words(), store, ck).awaitTermination()
     write_chunks(spark, src + "/more", CHUNKS[1:])
-    start_token_sums(spark, stream(spark, src), words(), sink, ck).awaitTermination()
-    got = sorted(tuple(r) for r in read_sums(spark, sink).collect())
+    start_token_codes(stream(spark, src), words(), store, ck).awaitTermination()
+    got = sorted(tuple(r) for r in tokens.code_sums(store.table()).collect())
     cur = expected_lines(spark, CHUNKS).drop("source")
     exp = sorted(tuple(r) for r in tokens.code_sums(tokens.boundary_digits(cur, words())).collect())
     assert got == exp
     assert got == [("a", 3, 2, 77 + 99), ("b", 1, 1, 33)]
+
+
+def test_streams_read_rewritten_and_new_files_again(spark, tmp_folder):
+    for name in LINE_TABLES:
+        spark.createDataFrame([], LINE_SCHEMA).write.parquet(f"{tmp_folder}/{name}.parquet")
+    spark.createDataFrame([(w["token"], w["digit"]) for w in DIGIT_WORDS], "token string, digit int").write.parquet(
+        f"{tmp_folder}/digit_words.parquet")
+
+    def check(rows):
+        raw = spark.createDataFrame(rows, LINE_SCHEMA)
+        cur = dl.current_lines(raw).drop("deliveries")
+        got = stream_current_lines(spark, tmp_folder).where("source = 'token_lines'").drop("source")
+        assert sorted(got.collect()) == sorted(cur.collect())
+        sums = tokens.code_sums(tokens.boundary_digits(cur, words()))
+        assert sorted(stream_boundary_token_sum(spark, tmp_folder).collect()) == sorted(sums.collect())
+
+    def write(name, rows):
+        columns = ("dataset_id", "line_no", "value", "loaded_at")
+        pq.write_table(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows]),
+                       f"{tmp_folder}/token_lines.parquet/{name}.parquet")
+
+    write("one", CHUNKS[0])
+    check(CHUNKS[0])
+    write("two", CHUNKS[1])
+    check(CHUNKS[0] + CHUNKS[1])
+    # The same file again, with more rows in it.
+    write("one", CHUNKS[0] + CHUNKS[2])
+    check(CHUNKS[0] + CHUNKS[1] + CHUNKS[2])
