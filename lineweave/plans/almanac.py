@@ -315,8 +315,8 @@ def remap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges_summary(a, range_locations_of(a))
 
 
-def almanac_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = AlmanacFrames.load(spark, data_dir, staged=True)
+def almanac_summary(a: AlmanacFrames) -> DataFrame:
+    """Per file: its rules, seed points and ranges, and the least location of either."""
     rules = a.rules.select("dataset_id", "line_no").distinct().groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("rules"))
     final = a.final_sets()
@@ -331,4 +331,4 @@ def almanac_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def almanac_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw almanac deliveries in, per-file least locations written to ``almanac_report``."""
-    return write_report(spark, almanac_summary(spark, data_dir), "almanac_report", ["dataset_id"])
+    return write_report(spark, almanac_summary(AlmanacFrames.load(spark, data_dir, staged=True)), "almanac_report", ["dataset_id"])

@@ -167,8 +167,14 @@ def card_copy_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_levels(inp.select("dataset_id", "line_no"), band_edges(inp))
 
 
-def cards_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = CardFrames.load(spark, data_dir, staged=True)
+def cascade_segment_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: its cards, the longest chain of cards feeding one another, and the copy total."""
+    return CardFrames.load(spark, data_dir, staged=True).cascade().groupBy("dataset_id", "segment_no").agg(
+        F.count(F.lit(1)).alias("cards"), F.max("depth").alias("longest_path"), exact_total("copies").alias("total_copies"))
+
+
+def cards_summary(c: CardFrames) -> DataFrame:
+    """Per file: cards, matching cards, score, copy total and repeated ids."""
     totals = c.cascade().groupBy("dataset_id").agg(exact_total("copies").alias("total_copies"))
     violations = c.cards.groupBy("dataset_id", "card_id").count().where(F.col("count") >= 2) \
                   .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("id_violations"))
@@ -181,4 +187,4 @@ def cards_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cards_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw card deliveries in, per-file scores, copy totals and id check written to ``cards_report``."""
-    return write_report(spark, cards_summary(spark, data_dir), "cards_report", ["dataset_id"])
+    return write_report(spark, cards_summary(CardFrames.load(spark, data_dir, staged=True)), "cards_report", ["dataset_id"])
