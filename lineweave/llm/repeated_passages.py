@@ -217,6 +217,8 @@ def repeated_ranges(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
         keys = np.frombuffer(table["first"], np.int64).reshape(-1, 2)
         starts = np.frombuffer(table["second"], np.int64)
         places = np.sort(np.frombuffer(b"".join(frame["places"]), "<u4")).astype(np.int64)
+        if not len(places):
+            return pd.DataFrame(columns=["a", "b", "ranges"])
         text = np.searchsorted(starts, places, "right") - 1
         fresh = np.ones(len(places), bool)
         fresh[1:] = (np.diff(places) > passage_words) | (np.diff(text) > 0)
@@ -224,8 +226,8 @@ def repeated_ranges(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
         tails = np.append(heads[1:], len(places)) - 1
         owner = text[heads]
         spans = np.stack([places[heads] - starts[owner], places[tails] + passage_words - starts[owner]], 1).astype("<i4")
-        edges = np.flatnonzero(np.diff(owner, prepend=-1)) if len(owner) else []
-        ends = [*edges[1:], len(owner)] if len(owner) else []
+        edges = np.flatnonzero(np.diff(owner, prepend=-1))
+        ends = [*edges[1:], len(owner)]
         return pd.DataFrame([(*keys[owner[a]].tolist(), spans[a:b].tobytes()) for a, b in zip(edges, ends)],
                             columns=["a", "b", "ranges"])
 

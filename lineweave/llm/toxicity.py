@@ -15,7 +15,7 @@ fitted on labelled texts that the word scores haven't seen, makes a probability
 Words are represented by their beginnings, so inflected forms share their evidence.
 
 Defined results: null, empty and wordless texts have no segments and get the score of a text
-without surprise; repeated rows score alike; other columns are kept.
+without surprise; without toxic examples no text is toxic; repeated rows score alike; other columns are kept.
 """
 
 from __future__ import annotations
@@ -149,7 +149,12 @@ def decay_rate(scores: np.ndarray, shares: np.ndarray) -> float:
 
 
 def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the likeliest logistic curve, lightly held towards zero."""
+    """Slope and offset of the likeliest logistic curve, lightly held towards zero.
+
+    Without examples of 1 there is nothing to tell, and the curve stays near 0.
+    """
+    if not (y == 1).any():
+        return 0.0, -5.0
     features, at = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ at, -30, 30)))
