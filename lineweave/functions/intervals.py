@@ -61,31 +61,3 @@ def probe_blocks(x: Column, levels: Column) -> Column:
     """array<struct<level int, block bigint>>: the block holding x at every level."""
     return F.transform(F.sequence(F.lit(0), levels - 1),
                        lambda j: F.struct(j.cast("int").alias("level"), _shr(x, j).alias("block")))
-
-
-def level_rows_blocks(level: Column, probe: Column, cover_lo: Column, cover_hi: Column,
-                      probe_role: int, cover_role: int) -> Column:
-    """For one level: array<struct<role, block>> of the probe block of ``probe`` and the
-    (at most two) cover blocks of [cover_lo, cover_hi) at that level.
-
-    Used after exploding one row per level, so everything here is plain column
-    arithmetic that Spark compiles; a NULL ``probe`` or an empty cover adds nothing.
-    """
-    first = _ceil_shift(cover_lo, level)
-    last = _shr(cover_hi, level) - 1
-    parent_first = _ceil_shift(cover_lo, level + 1)
-    parent_last = _shr(cover_hi, level + 1) - 1
-
-    def parent_inside(b):
-        p = _shr(b, 1)
-        return (p >= parent_first) & (p <= parent_last)
-
-    def item(role, block):
-        return F.struct(F.lit(role).alias("role"), block.cast("bigint").alias("block"))
-
-    none = F.lit(None).cast("struct<role:int,block:bigint>")
-    nonempty = cover_lo < cover_hi
-    left = F.when(nonempty & (first <= last) & ~parent_inside(first), item(cover_role, first)).otherwise(none)
-    right = F.when(nonempty & (last > first) & ~parent_inside(last), item(cover_role, last)).otherwise(none)
-    probe_item = F.when(probe.isNotNull(), item(probe_role, _shr(probe, level))).otherwise(none)
-    return F.array(probe_item, left, right)

@@ -1,9 +1,9 @@
 """Interval joins, interval merging and remapping interval sets through stages.
 
-All intervals are half-open [lo, hi) over non-negative integers. Containment and
-overlap joins go through dyadic blocks (``functions.intervals``), so they are hash
-equi-joins on (key, level, block): no nested-loop join, no per-group pairing, and
-no bucket width to tune, whatever mix of tiny and huge intervals the data holds.
+All intervals are half-open [lo, hi) over non-negative integers. Containment joins go
+through dyadic blocks (``functions.intervals``), so they are hash equi-joins on (key,
+level, block), whatever mix of tiny and huge intervals the data holds. Remapping cuts each
+stage into numbered segments, and joins on their numbers.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineweave.functions.intervals import cover_blocks, level_rows_blocks, levels_for, probe_blocks
+from lineweave.functions.intervals import cover_blocks, probe_blocks
 from lineweave.operators.running import running_max_by_value
 from lineweave.sources.store import materialize
 
@@ -68,66 +68,82 @@ def merge_intervals_by_blocks(df: DataFrame, keys, lo: str = "lo", hi: str = "hi
     return pieces.groupBy(*keys, "_piece").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_piece")
 
 
-def uncovered_gaps(rules: DataFrame, extents: DataFrame, keys) -> DataFrame:
-    """Per key, the parts of [0, extent_hi) that no rule covers, as intervals.
+#: Segments are also cut at the borders of about this many equal blocks of a file's values.
+BLOCKS = 32
 
-    ``extents`` has one row per key with ``extent_hi``; keys without rules get the
-    whole extent. Zero-length sentinels at both ends make the first and last gap fall
-    out of the same "between merged pieces" rule as the inner gaps. A key here is a
-    file's stage, which may hold very many rules, so merging and finding each
-    piece's predecessor use value-ordered blocks rather than one window per key.
+
+def numbered_segments(rules: DataFrame, extents: DataFrame, stages, file_key: str) -> DataFrame:
+    """Every stage of every file cut where a rule begins or ends, and at the borders of blocks.
+
+    ``rules`` has file_key, stage_no, lo and hi; ``extents`` has, per file, a bound ``extent``
+    above all its values and the ``shift`` that gives a value's block. Result: file_key,
+    stage_no, n (from 1 in order), s_lo and s_hi (null after the last).
     """
-    keys = list(keys)
-    sentinels = extents.select(*keys, F.explode(F.array(F.lit(0).cast("bigint"), F.col("extent_hi"))).alias("lo")) \
-                       .withColumn("hi", F.col("lo"))
-    pieces = materialize(merge_intervals_by_blocks(rules.select(*keys, "lo", "hi").unionByName(sentinels), keys),
-                         "rule-pieces")
-    gaps = running_max_by_value(pieces, keys, "lo", "hi", "gap_lo").select(*keys, F.col("gap_lo").alias("lo"),
-                                                                         F.col("lo").alias("hi"))
-    return gaps.where(F.col("lo").isNotNull() & (F.col("lo") < F.col("hi")))
+    key = [file_key, "stage_no"]
+    borders = extents.select(
+        file_key, F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage_no"),
+        F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.call_function("shiftright", "extent", F.col("shift"))),
+                              lambda b: F.call_function("shiftleft", b, F.col("shift")))).alias("s_lo"))
+    ends = rules.select(*key, F.explode(F.array("lo", "hi")).alias("s_lo"))
+    in_order = Window.partitionBy(*key).orderBy("s_lo")
+    return materialize(borders.unionByName(ends).distinct().select(
+        *key, F.row_number().over(in_order).alias("n"), "s_lo", F.lead("s_lo").over(in_order).alias("s_hi")), "segments")
+
+
+def covered_segments(rules: DataFrame, segments: DataFrame, file_key: str) -> DataFrame:
+    """``rules`` once for each segment they cover, with its number ``n``.
+
+    As rules begin and end where segments do, they find their segments by equality.
+    """
+    key = [file_key, "stage_no"]
+
+    def at(column: str, name: str) -> DataFrame:
+        return segments.select(*key, F.col("s_lo").alias(column), F.col("n").alias(name))
+
+    return rules.join(at("lo", "_first"), [*key, "lo"]).join(at("hi", "_end"), [*key, "hi"]).withColumn(
+        "n", F.explode(F.sequence(F.col("_first"), F.col("_end") - 1))).drop("_first", "_end")
 
 
-def _role_blocks(df: DataFrame, probe: str, cover_lo, cover_hi, probe_role: int, cover_role: int) -> DataFrame:
-    """Per row of ``df``: one row per (role, level, block) - the probe of column ``probe``
-    and the cover blocks of [cover_lo, cover_hi) - tagged with the given roles.
+def stage_segments(rules: DataFrame, extents: DataFrame, stages, file_key: str) -> DataFrame:
+    """One row per segment and distinct shift of the rules covering it (0 where none does).
 
-    One row per level is generated first, so the block arithmetic is compiled column
-    code rather than a lambda evaluated per array element.
+    Columns: file_key, stage_no, n, s_lo, s_hi, delta.
     """
-    per_level = df.withColumn("_level", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)))
-    items = level_rows_blocks(F.col("_level"), F.col(probe), cover_lo, cover_hi, probe_role, cover_role)
-    out = per_level.withColumn("_item", F.explode(items)).where(F.col("_item").isNotNull())
-    return out.withColumn("_role", F.col("_item.role")).withColumn("_block", F.col("_item.block")).drop("_item")
+    segments, key = numbered_segments(rules, extents, stages, file_key), [file_key, "stage_no", "n"]
+    shifts = covered_segments(rules, segments, file_key).select(*key, "delta").distinct()
+    return segments.join(shifts, key, "left").withColumn("delta", F.coalesce("delta", F.lit(0).cast("bigint")))
 
 
-def rule_blocks(rules: DataFrame) -> DataFrame:
-    """The rule side of ``overlap_images`` (cover of the rule: role 0, probe of r_lo: role 1)."""
-    return _role_blocks(rules, "r_lo", F.col("r_lo"), F.col("r_hi"), probe_role=1, cover_role=0)
+def file_extents(starts: DataFrame, rules: DataFrame, file_key: str) -> DataFrame:
+    """Per file: ``extent``, above every value that ``starts`` can reach, and the ``shift`` of its blocks."""
+    tops = F.greatest(F.col("hi"), F.col("hi") + F.col("delta"))
+    reach = starts.select(file_key, F.col("hi").alias("top")).unionByName(rules.select(file_key, tops.alias("top")))
+    bits = F.length(F.bin("extent"))
+    return reach.groupBy(file_key).agg(F.max("top").alias("extent")).withColumn(
+        "shift", F.greatest(bits - F.length(F.bin(F.lit(BLOCKS))) + 1, F.lit(0)))
 
 
-def overlap_images(current: DataFrame, blocks_of_rules: DataFrame, keys, file_key: str = "dataset_id") -> DataFrame:
-    """Images of the intervals in ``current`` under the rules of the same file.
+def images(current: DataFrame, segments: DataFrame, keys, file_key: str) -> DataFrame:
+    """Images of the intervals in ``current`` (keys, lo, hi, shift) under one stage's ``segments``.
 
-    ``current`` has keys (including ``file_key``), lo, hi and levels;
-    ``blocks_of_rules`` is ``rule_blocks`` of rows with file_key, r_lo, r_hi, delta and
-    levels. Two non-empty intervals overlap exactly when one contains the other's start,
-    so the overlapping pairs are the union of two containment tests: current.lo in
-    [r_lo, r_hi) (role 0), and r_lo in [lo + 1, hi) (role 1). Both run as one equi-join on
-    (file, role, level, block), so ``current`` is read once. Each pair maps to
-    [max(lo, r_lo) + delta, min(hi, r_hi) + delta).
+    An interval reaches from the segment of its first value to that of its last. Both are found
+    by sorting values and segment starts together; as a segment starts at every block's border,
+    each block of a file is sorted on its own.
     """
-    keys = [k for k in keys if k != "levels"]
-    cur = current.select(*keys, "lo", "hi", "levels")
-    cur_side = _role_blocks(cur, "lo", F.col("lo") + 1, F.col("hi"), probe_role=0, cover_role=1)
-    rl = blocks_of_rules.select(file_key, "_role", "_level", "_block", "r_lo", "r_hi", "delta")
-    pairs = cur_side.join(rl, [file_key, "_role", "_level", "_block"])
-    return pairs.select(*keys, "levels",
-                        (F.greatest("lo", "r_lo") + F.col("delta")).alias("lo"),
-                        (F.least("hi", "r_hi") + F.col("delta")).alias("hi"))
+    block = F.call_function("shiftright", "x", F.col("shift"))
+    probes = current.withColumn("x", F.explode(F.array("lo", F.col("hi") - 1)))
+    shifts = current.select(file_key, "shift").distinct()
+    starts = segments.select(file_key, F.col("s_lo").alias("x"), "n").join(shifts, file_key)
+    so_far = Window.partitionBy(file_key, block).orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = probes.unionByName(starts, allowMissingColumns=True).withColumn("at", F.max("n").over(so_far)).where("lo is not null")
+    reach = found.groupBy(*keys, "shift", "lo", "hi").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    parts = reach.withColumn("n", F.explode(F.sequence("first", "last"))).join(segments, [file_key, "n"])
+    low, high = F.greatest("lo", "s_lo"), F.least(F.col("hi"), F.coalesce("s_hi", "hi"))
+    return parts.select(*keys, "shift", (low + F.col("delta")).alias("lo"), (high + F.col("delta")).alias("hi"))
 
 
 def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file_key: str = "dataset_id",
-                         every_stage: bool = True, write_last: bool = True) -> DataFrame:
+                         every_stage: bool = True) -> DataFrame:
     """Send interval sets through ordered stages of shift rules.
 
     ``starts``: keys (including ``file_key``), lo, hi - the set at stage 0 per key.
@@ -137,39 +153,22 @@ def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file
 
     Result: keys, stage_no, lo, hi - the maximal disjoint intervals of the set after
     each stage (with stage 0, the merged start set), or only after the last stage
-    when ``every_stage`` is False. Uncovered parts are handled by adding, per file and
-    stage, identity rules for the gaps between the rules within an extent that holds
-    every reachable value. Each stage's set is written to the scratch area, which
-    keeps every plan small and computes no stage twice; with ``every_stage`` and
-    ``write_last`` both False the last stage is left unwritten, for a caller that
-    reads the result once.
+    when ``every_stage`` is False. Each stage's set is written to the scratch area, which
+    keeps plans small and computes no stage twice.
     """
     keys = list(keys)
     rules = materialize(rules.where(F.col("lo") < F.col("hi")).select(file_key, "stage_no", "lo", "hi", "delta"), "rules")
-    starts = starts.where(F.col("lo") < F.col("hi")).select(*keys, "lo", "hi")
-    reach = (starts.select(file_key, F.col("hi").alias("top"))
-                   .unionByName(rules.select(file_key, F.col("hi").alias("top")))
-                   .unionByName(rules.select(file_key, (F.col("hi") + F.col("delta")).alias("top"))))
-    extents = reach.groupBy(file_key).agg((F.max("top") + 1).alias("extent_hi"))
-    extents = materialize(extents.withColumn("levels", levels_for(F.col("extent_hi"))), "extents")
-    levels = extents.select(file_key, "levels")
-    stage_extents = extents.select(file_key, "extent_hi",
-                                   F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage_no"))
-    gaps = uncovered_gaps(rules.select(file_key, "stage_no", "lo", "hi"), stage_extents,
-                          [file_key, "stage_no"]).withColumn("delta", F.lit(0).cast("bigint"))
-    full = materialize(rule_blocks(
-        rules.select(file_key, "stage_no", "lo", "hi", "delta").unionByName(gaps).join(levels, file_key)
-             .select(file_key, "stage_no", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"), "delta", "levels")),
-        "stage-rules")
-    current = materialize(
-        merge_intervals(starts.where(F.col("lo") < F.col("hi")).join(levels, file_key), keys + ["levels"]), "stage")
-    out = [current.select(*keys, F.lit(0).alias("stage_no"), "lo", "hi")]
-    for i, s in enumerate(stages):
-        images = overlap_images(current, full.where(F.col("stage_no") == s), keys, file_key)
-        current = merge_intervals(images, keys + ["levels"])
-        if every_stage or write_last or i + 1 < len(stages):
-            current = materialize(current, "stage")
-        out.append(current.select(*keys, F.lit(s).alias("stage_no"), "lo", "hi"))
+    starts = materialize(starts.where(F.col("lo") < F.col("hi")).select(*keys, "lo", "hi"), "starts")
+    extents = materialize(file_extents(starts, rules, file_key), "extents")
+    segments = materialize(stage_segments(rules, extents, stages, file_key), "stage-segments")
+    current = merge_intervals(starts.join(extents.select(file_key, "shift"), file_key), keys + ["shift"])
+    out = []
+    for stage in [0, *stages]:
+        if stage:
+            current = merge_intervals(
+                images(current, segments.where(F.col("stage_no") == stage).drop("stage_no"), keys, file_key), keys + ["shift"])
+        current = materialize(current, "stage")
+        out.append(current.select(*keys, F.lit(stage).alias("stage_no"), "lo", "hi"))
     if not every_stage:
         return out[-1]
     result = out[0]

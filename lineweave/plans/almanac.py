@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import levels_for
 from lineweave.functions.text import digit_runs
-from lineweave.operators.intervals import containment_join, merge_intervals_by_blocks, remap_through_stages
+from lineweave.operators.intervals import (containment_join, covered_segments, file_extents, merge_intervals_by_blocks,
+                                          numbered_segments, remap_through_stages, stage_segments)
 from lineweave.operators.running import running_count
 from lineweave.plans.common import current_lines_of
 from lineweave.sources.keyed import write_report
@@ -131,23 +132,23 @@ class AlmanacFrames:
 
     def point_sets(self, every_stage: bool = True) -> DataFrame:
         """Per seed point and stage, its values as disjoint intervals (only the last
-        stage, unwritten, when ``every_stage`` is False)."""
+        stage when ``every_stage`` is False)."""
         return remap_through_stages(self.point_starts(), self.rules, self.stages.order, ["dataset_id", "pos"],
-                                    every_stage=every_stage, write_last=every_stage)
+                                    every_stage=every_stage)
 
     def range_sets(self, every_stage: bool = True) -> DataFrame:
         """Per non-empty seed range and stage, its reachable values as disjoint intervals
-        (only the last stage, unwritten, when ``every_stage`` is False)."""
+        (only the last stage when ``every_stage`` is False)."""
         return remap_through_stages(self.range_starts(), self.rules, self.stages.order, ["dataset_id", "range_no"],
-                                    every_stage=every_stage, write_last=every_stage)
+                                    every_stage=every_stage)
 
     def final_sets(self) -> DataFrame:
         """Points (kind 0, id = pos) and ranges (kind 1, id = range_no) after the last stage, in one pass."""
         starts = (self.point_starts().select("dataset_id", F.lit(0).alias("kind"), F.col("pos").alias("id"), "lo", "hi")
                   .unionByName(self.range_starts().select("dataset_id", F.lit(1).alias("kind"),
                                                           F.col("range_no").alias("id"), "lo", "hi")))
-        return remap_through_stages(starts, self.rules, self.stages.order, ["dataset_id", "kind", "id"],
-                                    every_stage=False)
+        return materialize(remap_through_stages(starts, self.rules, self.stages.order, ["dataset_id", "kind", "id"],
+                                                every_stage=False), "locations")
 
     @property
     def last_stage(self) -> int:
@@ -315,6 +316,47 @@ def remap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges_summary(a, range_locations_of(a))
 
 
+def stage_rule_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's source interval in pieces, with where it sends them and how many rules share them.
+
+    A piece ends where the set of rules covering it changes.
+    """
+    a = AlmanacFrames.load(spark, data_dir, staged=True)
+    rules = a.rules.where("lo < hi").select("dataset_id", "stage_no", "line_no", "lo", "hi", "delta")
+    whole = rules.groupBy("dataset_id").agg(F.max("hi").alias("extent")).withColumn("shift", F.lit(62))
+    segments = numbered_segments(rules, whole, a.stages.order, "dataset_id")
+    piece = ["dataset_id", "stage_no", "n"]
+    covered = covered_segments(rules, segments, "dataset_id").select(*piece, "line_no", "delta")
+    shared = covered.groupBy(*piece).agg(F.count(F.lit(1)).alias("rules"), F.countDistinct("delta").alias("images"))
+    return covered.join(shared, piece).join(segments, piece).select(
+        "dataset_id", "stage_no", "line_no", F.col("s_lo").alias("lo"), F.col("s_hi").alias("hi"),
+        (F.col("s_lo") + F.col("delta")).alias("image_lo"), (F.col("s_hi") + F.col("delta")).alias("image_hi"),
+        "rules", "images")
+
+
+def least_location_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeds in a file's ranges from which its least location is reached.
+
+    The least location is traced back: at every stage, each segment of values that is shifted
+    onto a value found so far gives one value before that stage. Only a file's few values
+    travel, and ranges are never listed.
+    """
+    a = AlmanacFrames.load(spark, data_dir, staged=True)
+    ranges, rules = a.range_starts(), a.rules.where("lo < hi").select("dataset_id", "stage_no", "lo", "hi", "delta")
+    segments = materialize(stage_segments(
+        rules, file_extents(ranges, rules, "dataset_id"), a.stages.order, "dataset_id"), "stage-segments")
+    least = a.range_sets(every_stage=False).groupBy("dataset_id").agg(F.min("lo").alias("location"))
+    values = materialize(least.withColumn("x", F.col("location")), "values")
+    for stage in reversed(a.stages.order):
+        before = F.col("x") - F.col("delta")
+        values = materialize(
+            values.join(segments.where(F.col("stage_no") == stage), "dataset_id")
+            .where((before >= F.col("s_lo")) & (F.col("s_hi").isNull() | (before < F.col("s_hi"))))
+            .select("dataset_id", "location", before.alias("x")).distinct(), "values")
+    return values.join(ranges, "dataset_id").where((F.col("x") >= F.col("lo")) & (F.col("x") < F.col("hi"))).select(
+        "dataset_id", F.col("x").alias("seed"), "location").distinct()
+
+
 def almanac_summary(a: AlmanacFrames) -> DataFrame:
     """Per file: its rules, seed points and ranges, and the least location of either."""
     rules = a.rules.select("dataset_id", "line_no").distinct().groupBy("dataset_id").agg(

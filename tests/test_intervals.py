@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import levels_for
 from lineweave.operators.intervals import (containment_join, merge_intervals, merge_intervals_by_blocks,
-                                          remap_through_stages, uncovered_gaps)
+                                          remap_through_stages, stage_segments)
 
 
 def test_containment_join_matches_brute_force(spark):
@@ -42,12 +42,18 @@ def test_merge_intervals_by_blocks_matches_window_merge(spark):
     assert sorted(merge_intervals_by_blocks(df, ["k"]).collect()) == plain
 
 
-def test_uncovered_gaps(spark):
-    rules = spark.createDataFrame([("k", 2, 5), ("k", 4, 8), ("k", 10, 12), ("k", 12, 13)],
-                                  "k string, lo bigint, hi bigint")
-    extents = spark.createDataFrame([("k", 20), ("empty", 7)], "k string, extent_hi bigint")
-    got = sorted((r["k"], r["lo"], r["hi"]) for r in uncovered_gaps(rules, extents, ["k"]).collect())
-    assert got == [("empty", 0, 7), ("k", 0, 2), ("k", 8, 10), ("k", 13, 20)]
+def test_segments_cover_the_line_and_carry_every_rule(spark):
+    rules = spark.createDataFrame([("a", 1, 2, 5, 10), ("a", 1, 4, 9, -2), ("a", 1, 20, 21, 0), ("b", 2, 0, 3, 7)],
+                                  "dataset_id string, stage_no int, lo bigint, hi bigint, delta bigint")
+    extents = spark.createDataFrame([("a", 40, 3), ("b", 10, 0)], "dataset_id string, extent bigint, shift int")
+    rows = stage_segments(rules, extents, [1, 2], "dataset_id").collect()
+    for name, top in (("a", 40), ("b", 10)):
+        for stage in (1, 2):
+            mine = [r for r in rows if (r["dataset_id"], r["stage_no"]) == (name, stage)]
+            here = [r for r in rules.collect() if (r["dataset_id"], r["stage_no"]) == (name, stage)]
+            for x in range(top):
+                got = sorted(r["delta"] for r in mine if r["s_lo"] <= x and (r["s_hi"] is None or x < r["s_hi"]))
+                assert got == (sorted(r["delta"] for r in here if r["lo"] <= x < r["hi"]) or [0])
 
 
 def brute_remap(values, rules, stages):
