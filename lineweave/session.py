@@ -39,13 +39,15 @@ def _strip(path: str) -> str:
 def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged writes.
 
-    It is the session's checkpoint directory. Only when none is configured is one
-    chosen under the warehouse directory, which is shared storage on a cluster.
+    It is the session's checkpoint directory. Where none is configured, a
+    local session uses a folder under the warehouse directory; a cluster must have one.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = _strip(spark.conf.get("spark.sql.warehouse.dir")) + "/_lineweave_checkpoints"
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir() or current
