@@ -115,7 +115,7 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", o
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether its label was held out, its quality and the verdict."""
+    """Per document: whether its label was held out, its quality and the decision."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     out = held_out(F.col("doc_id"), 3, 1)
     train = training_texts(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), "quality", out, MAX_LABELLED)

@@ -1,11 +1,11 @@
 """Toxic passages as maximum-scoring segments of a text.
 
 Every word is scored by its log-odds between toxic and clean texts. A word counts once a text,
-so one text that repeats itself proves little. Counts are smoothed by a
-Dirichlet prior in proportion to how common the word is overall, and only the part of the
-log-odds that its own uncertainty can't explain counts. Less a constant drift, these scores are
-negative in ordinary text, so a passage stands out as a segment whose sum no extension or cut
-improves. One linear scan finds all such segments of a text.
+so one text that repeats itself proves little. Counts are smoothed by a Dirichlet prior in
+proportion to how common the word is overall, and only the part of the log-odds that its own
+uncertainty can't explain counts. Less a constant drift, these scores are negative in ordinary
+text, so a passage stands out as a segment whose sum no extension or cut improves. One linear
+scan finds all such segments of a text.
 
 How high a segment scores by chance grows with the length of the text and follows an
 extreme-value distribution. Its parameters turn each segment into the surprise it would be in
@@ -15,7 +15,8 @@ fitted on labelled texts that the word scores haven't seen, makes a probability
 Words are represented by their beginnings, so inflected forms share their evidence.
 
 Defined results: null, empty and wordless texts have no segments and get the score of a text
-without surprise; without toxic examples no text is toxic; repeated rows score alike; other columns are kept.
+without surprise; without toxic examples no text is toxic; repeated rows score alike; other
+columns are kept.
 """
 
 from __future__ import annotations
@@ -232,7 +233,7 @@ def learned_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether its label was held out, its toxicity and the verdict."""
+    """Per document: whether its label was held out, its toxicity and the decision."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     model = learned_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return with_toxicity(docs, model).select(
