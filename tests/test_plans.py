@@ -28,8 +28,12 @@ def test_no_pairwise_join(spark, small_dir, job):
         assert op not in text, f"{job.__name__} plans a {op}"
 
 
+def grid_summary(spark, data_dir):
+    return grid.grid_summary(grid.GridFrames.load(spark, data_dir, staged=True))
+
+
 @pytest.mark.parametrize("job", [tokens.boundary_token_sum, tokens.token_occurrences, games.games_summary,
-                                 grid.grid_summary, races.threshold_count_product])
+                                 grid_summary, races.threshold_count_product])
 def test_no_python_in_row_paths(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     for op in PYTHON_EVAL:
