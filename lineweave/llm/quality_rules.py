@@ -3,14 +3,15 @@
 A fixed cutoff that suits prose in one language throws away good text in another. Here every
 document gets a few measures (word length, symbols, repeated lines, repeated phrases), and
 each measure is summarised per language and source in a quantile sketch. A threshold is a
-fence some way beyond the middle half of its group. Sketches of small groups are too coarse
-for that, so they are merged into those of their language, and small languages into one of
-all documents. The thresholds are joined back and filter the documents.
+fence some way beyond the middle half of its group, whatever the group's size: the sketch of a
+small group holds all of its values, and a least width keeps the fences of few or equal values
+apart. The thresholds are joined back and filter the documents.
 
 Everything is a DataFrame expression. A document's words are examined within its own row, so
 no text is shuffled; sketches merge, so a very large group is summarised where its rows lie.
 
-Defined results: a null text has no words and fails the base rules; null languages and sources
+Defined results: a null text has no words and fails the base rules; texts without words don't
+count towards thresholds; null languages and sources
 are groups of their own; repeated rows count each time; other columns are ignored.
 """
 
@@ -25,7 +26,6 @@ BLANKS = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_GROUP = 200
 #: Measure: (how many widths of the middle half the fence lies beyond it, least width).
 FENCES = {"word_length": (3.0, 0.5), "symbol_share": (3.0, 0.01), "repeated_lines": (3.0, 0.05),
           "repeated_words": (3.0, 0.15)}
@@ -87,30 +87,19 @@ def measures() -> dict[str, Column]:
             "repeated_lines": F.col("n_dup_lines") / words, "repeated_words": F.col("n_repeat_words") / words}
 
 
-def group_thresholds(measured: DataFrame, groups=("lang", "source"), min_group: int = MIN_GROUP) -> DataFrame:
-    """Per group: ``low_<measure>`` and ``high_<measure>``, the fences of each measure."""
+def group_thresholds(measured: DataFrame, groups=("lang", "source")) -> DataFrame:
+    """Per group with words: ``low_<measure>`` and ``high_<measure>``, the fences of each measure."""
     lang, source = groups
-    sketches = measured.groupBy(lang, source).agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.coalesce(c, F.lit(0.0))).alias(m) for m, c in measures().items()])
-    sketches = materialize(sketches, "sketches")
-
-    def merged(suffix: str, *keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(F.sum("n").alias(f"n{suffix}"), *[
-            F.kll_merge_agg_double(m).alias(m + suffix) for m in FENCES])
-
-    by_lang = merged("_lang", lang).withColumnRenamed(lang, "_lang")
-    wide = sketches.join(by_lang, sketches[lang].eqNullSafe(by_lang["_lang"])).crossJoin(F.broadcast(merged("_all")))
+    sketches = measured.where("n_words > 0").groupBy(F.col(lang).alias("_group_lang"), F.col(source).alias("_group_source")).agg(
+        *[F.kll_sketch_agg_double(c).alias(m) for m, c in measures().items()])
 
     def fences(measure: str) -> list[Column]:
-        sketch = (F.when(F.col("n") >= min_group, F.col(measure))
-                  .when(F.col("n_lang") >= min_group, F.col(f"{measure}_lang")).otherwise(F.col(f"{measure}_all")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
         reach, least = FENCES[measure]
         width = F.greatest(high - low, F.lit(least)) * reach
         return [(low - width).alias(f"low_{measure}"), (high + width).alias(f"high_{measure}")]
 
-    return wide.select(F.col(lang).alias("_group_lang"), F.col(source).alias("_group_source"),
-                       *[f for m in FENCES for f in fences(m)])
+    return sketches.select("_group_lang", "_group_source", *[f for m in FENCES for f in fences(m)])
 
 
 def judge(docs: DataFrame, groups=("lang", "source"), text_col: str = "text") -> DataFrame:

@@ -40,3 +40,17 @@ def test_thresholds_follow_the_group(spark):
         spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert all(kept[i] == (False, True) for i in range(600))
     assert (kept[900], kept[901], kept[902]) == ((False, False), (True, False), (True, False))
+
+
+def test_a_small_group_has_thresholds_of_its_own(spark):
+    """A rare language with long words isn't measured by the common one, nor by its own empty texts."""
+    random.seed(8)
+
+    def text(length):
+        return " ".join("".join(random.choice("abcdefgh") for _ in range(length)) for _ in range(80))
+
+    rows = [(i, text(4), "en", "news") for i in range(400)] + [(i, text(16), "fi", "news") for i in range(400, 412)]
+    rows += [(i, None, "fi", "news") for i in range(500, 540)] + [(600, text(16), "en", "news"), (601, text(4), "fi", "news")]
+    kept = {r["doc_id"]: r["kept"] for r in qr.judge(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, k in kept.items() if k} == set(range(412))
