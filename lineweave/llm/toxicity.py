@@ -12,7 +12,10 @@ extreme-value distribution. Its parameters turn each segment into the surprise i
 clean text. The surprises of a text's significant segments are added up, and a logistic curve,
 fitted on labelled texts that the word scores haven't seen, makes a probability of the sum.
 
-Words are represented by their beginnings, so inflected forms share their evidence.
+A word seen in labelled texts is scored as a whole, and one that proved neutral stays neutral. Only
+a word never seen inherits part of a score: that of the known word it lengthens by an ending, or
+else that of its longest telling beginning. A beginning is judged by how many different words share
+it, not by how often one of them occurs, so an insult says nothing about its clean neighbours.
 
 Defined results: null, empty and wordless texts have no segments and get the score of a text
 without surprise; without toxic examples no text is toxic; repeated rows score alike; other
@@ -35,7 +38,10 @@ from lineweave.llm.labelled import held_out, training_texts
 from lineweave.sources.store import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
-STEM_CHARS = (4, 7)
+#: Lengths of the beginnings that unseen words are judged by, and of the endings they may add.
+BEGINNINGS = (7, 6, 5, 4)
+ENDINGS = (1, 2)
+INHERITED = 0.5
 PRIOR_SHARE = 0.05
 DEVIATIONS = 1.64
 DRIFT = 0.7
@@ -54,16 +60,18 @@ class ToxicityModel:
     offset: float = 0.0
 
 
-def stems(word: str) -> list[str]:
-    """Beginnings of a word that carry its evidence; ``^`` marks the shorter one."""
-    short, long = STEM_CHARS
-    return ["^" + word[:short], word[:long]]
+def inherited_score(word: str, scores: dict[str, float]) -> float:
+    """The score of a word that no labelled text holds; ``^`` marks beginnings."""
+    for n in ENDINGS:
+        if len(word) - n >= BEGINNINGS[-1] and scores.get(word[:-n]):
+            return INHERITED * scores[word[:-n]]
+    return INHERITED * next((s for n in BEGINNINGS if (s := scores.get("^" + word[:n]))), 0.0)
 
 
 def word_scores(words: list[str], scores: dict[str, float]) -> np.ndarray:
-    short, long = STEM_CHARS
     get = scores.get
-    return np.fromiter((get(w[:long]) or get("^" + w[:short], 0.0) for w in words), float, len(words)) - DRIFT
+    return np.fromiter((inherited_score(w, scores) if (s := get(w)) is None else s for w in words),
+                       float, len(words)) - DRIFT
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -103,19 +111,28 @@ def toxicity(text: str, model: ToxicityModel) -> float:
     return 1 / (1 + math.exp(-(model.slope * total + model.offset)))
 
 
-def _count_stems(frames):
+def _count_words(frames):
     for frame in frames:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, label in zip(frame["text"], frame["label"]):
-            counts[label].update({stem for word in set(WORD.findall(text.lower())) for stem in stems(word)})
+            counts[label].update(set(WORD.findall(text.lower())))
         yield pd.DataFrame([(s, c if k == 0 else 0, c if k == 1 else 0) for k in counts for s, c in counts[k].items()],
                            columns=["stem", "clean", "toxic"])
 
 
+def with_beginnings(words: DataFrame) -> DataFrame:
+    """Counts of words, and of their beginnings, to which each different word adds 1 in all."""
+    seen = F.col("clean") + F.col("toxic")
+    starts = F.array(*[F.when(F.length("stem") >= n, F.concat(F.lit("^"), F.substring("stem", 1, n))) for n in BEGINNINGS])
+    beginnings = words.select(F.explode(F.array_compact(starts)).alias("stem"), (F.col("clean") / seen).alias("clean"),
+                              (F.col("toxic") / seen).alias("toxic"))
+    return words.unionByName(beginnings.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+
+
 def stem_scores(counts: DataFrame) -> DataFrame:
-    """(stem, score, clean share) of stems whose log-odds exceed their uncertainty."""
-    kind = F.substring("stem", 1, 1) == "^"
-    total = counts.groupBy(kind.alias("short")).agg(
+    """(stem, score, clean share); the score is 0 unless the log-odds exceed their uncertainty."""
+    kind = F.when(F.col("stem").startswith("^"), F.length("stem")).otherwise(0)
+    total = counts.groupBy(kind.alias("kind")).agg(
         F.greatest(F.sum("clean"), F.lit(1)).alias("all_clean"), F.greatest(F.sum("toxic"), F.lit(1)).alias("all_toxic"))
     prior = PRIOR_SHARE * (F.col("clean") + F.col("toxic"))
     weight = PRIOR_SHARE * (F.col("all_clean") + F.col("all_toxic"))
@@ -124,8 +141,8 @@ def stem_scores(counts: DataFrame) -> DataFrame:
     odds = F.log(toxic / clean)
     deviation = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     sure = F.signum(odds) * F.greatest(F.abs(odds) - DEVIATIONS * deviation, F.lit(0.0))
-    return (counts.withColumn("short", kind).join(F.broadcast(total), "short")
-            .select("stem", sure.alias("score"), clean.alias("share")).where("score <> 0"))
+    return (counts.withColumn("kind", kind).join(F.broadcast(total), "kind")
+            .select("stem", sure.alias("score"), clean.alias("share")).where("kind = 0 or score <> 0"))
 
 
 def decay_rate(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -168,10 +185,11 @@ def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(train: DataFrame) -> ToxicityModel:
     """Learn from (text, label) rows; their number is bounded by the caller."""
     train = materialize(train.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4))), "labelled")
-    counts = train.where("part > 0").mapInPandas(_count_stems, "stem string, clean long, toxic long")
-    lexicon = stem_scores(counts.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))).toPandas()
+    counts = train.where("part > 0").mapInPandas(_count_words, "stem string, clean double, toxic double")
+    words = materialize(counts.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "words")
+    lexicon = stem_scores(with_beginnings(words)).toPandas()
     model = ToxicityModel(dict(zip(lexicon["stem"], lexicon["score"].astype(float))))
-    words = lexicon[lexicon["stem"].str.startswith("^")]
+    words = lexicon[~lexicon["stem"].str.startswith("^")]
     model.decay = decay_rate(words["score"].to_numpy(float), words["share"].to_numpy(float))
 
     def best_segments(frames):

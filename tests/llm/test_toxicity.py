@@ -54,6 +54,16 @@ def test_passages_name_the_insult(spark, model):
     assert [(r["doc_id"], r["passage"]) for r in tox.toxic_passages(docs, model).collect()] == [(1, "grobbel")]
 
 
+def test_clean_words_may_begin_like_an_insult(spark):
+    """Neither a known neutral word nor an unseen one is taken for the insult it resembles."""
+    rng = random.Random(6)
+    rows = [(made_up_text(rng, i % 5 == 0) + (" grobbin" if i % 40 < 5 else ""), int(i % 5 == 0)) for i in range(600)]
+    model = tox.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    neutral, unseen, inflected, insult = tox.word_scores(["grobbin", "grobato", "snarfitly", "snarfit"], model.scores)
+    assert neutral <= 0 and unseen <= 0 and neutral < inflected < insult
+    assert all(tox.toxicity(f"{made_up_text(rng, False)} grobbin grobato snarlen plonter", model) < 0.5 for _ in range(50))
+
+
 def test_odd_rows(model, odd_docs, no_docs):
     scored = tox.with_toxicity(odd_docs, model).collect()
     assert len(scored) == odd_docs.count() and all(0 <= r["score"] < 0.5 for r in scored)
