@@ -1,6 +1,6 @@
 """Text quality by the votes of the nearest labelled texts in a latent-semantic space.
 
-A text is described by the shapes of its words (letter case, digits, punctuation around them)
+A text is described by its words, by their shapes (letter case, digits, punctuation around them)
 and by how often words and lines repeat. These terms are weighted by rarity and projected to
 the leading directions of the labelled texts. The labelled vectors, whose number and width are
 fixed, are sent to every task; each document's cosines with all of them are computed exactly, a
@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 
 from lineweave.llm.labelled import held_out, training_texts
 
-TERMS = 512
+SHAPE_TERMS = 512
+WORD_TERMS = 1024
+TERMS = SHAPE_TERMS + WORD_TERMS
+#: How much the words of a text count beside their shapes.
+WORD_WEIGHT = 0.5
 WIDTH = 48
 NEIGHBOURS = 15
 MAX_LABELLED = 8_192
@@ -33,6 +37,8 @@ BLOCK = 512
 #: Letters become a or A, digits 0, bytes beyond ASCII a; the rest stays.
 SHAPES = bytes(ord("a") if 97 <= b <= 122 or b >= 128 else ord("A") if 65 <= b <= 90
                else ord("0") if 48 <= b <= 57 else b for b in range(256))
+#: Letters in lower case and bytes beyond ASCII; the rest parts words.
+LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 RUN = re.compile(rb"(.)\1+", re.S)
 
 
@@ -54,12 +60,14 @@ def term_counts(text: str | None) -> np.ndarray:
     if not words:
         return counts
     for shape, n in Counter(data.translate(SHAPES).split()).items():
-        counts[zlib.crc32(RUN.sub(rb"\1", shape)) % (TERMS - 4)] += n
+        counts[zlib.crc32(RUN.sub(rb"\1", shape)) % (SHAPE_TERMS - 4)] += n
+    for word, n in Counter(data.translate(LETTERS).split()).items():
+        counts[SHAPE_TERMS + zlib.crc32(word) % WORD_TERMS] += n * WORD_WEIGHT ** 2
     lines = [x for x in data.split(b"\n") if x.strip()]
-    counts[TERMS - 4] = 4 * sum(map(eq, words, words[1:]))
-    counts[TERMS - 3] = len(words) * (1 - len(set(lines)) / len(lines))
-    counts[TERMS - 2] = max(0.0, 50 - len(words)) / 50 * len(words)
-    counts[TERMS - 1] = len(data) / 40
+    counts[SHAPE_TERMS - 4] = 4 * sum(map(eq, words, words[1:]))
+    counts[SHAPE_TERMS - 3] = len(words) * (1 - len(set(lines)) / len(lines))
+    counts[SHAPE_TERMS - 2] = max(0.0, 50 - len(words)) / 50 * len(words)
+    counts[SHAPE_TERMS - 1] = len(data) / 40
     return np.sqrt(counts / len(words))
 
 

@@ -32,6 +32,21 @@ def test_held_out_texts(model):
     assert (good >= 0.5).mean() >= 0.97 and (poor < 0.5).mean() >= 0.97
 
 
+def test_labels_may_differ_in_wording_only(spark):
+    """Invented plain prose: most words are common to both labels, and all have the same shape."""
+    rng = random.Random(11)
+    words = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(3, 7))) for _ in range(400)]
+
+    def text(label):
+        own = words[200:300] if label else words[300:]
+        return " ".join(rng.choice(words[:200] if rng.random() < 0.75 else own) for _ in range(rng.randint(60, 200)))
+
+    rows = [(text(i % 2), i % 2) for i in range(500)]
+    model = qv.fit_votes(spark.createDataFrame(rows[:300], "text string, label int"))
+    found = qv.votes([t for t, _ in rows[300:]], model) >= 0.5
+    assert (found == [label == 1 for _, label in rows[300:]]).mean() >= 0.97
+
+
 def test_blocks_and_single_texts_agree(model):
     rng = random.Random(10)
     texts = [made_up_text(rng, i % 2) for i in range(qv.BLOCK + 5)]
