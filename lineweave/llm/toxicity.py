@@ -26,11 +26,14 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,51 +52,82 @@ MAX_LABELLED = 20_000
 SIGNIFICANT = 1.0
 
 
+class Lexicon:
+    """Scores by the 64-bit hash of a word, at 12 bytes a word; ``^`` marks beginnings.
+
+    Words that were looked up lately are remembered, as most words of a text are common ones.
+    """
+
+    REMEMBERED = 1 << 17
+
+    def __init__(self, hashes: np.ndarray, scores: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes = array("q", hashes[order].astype("int64").tobytes())
+        self.scores = array("f", scores[order].astype("float32").tobytes())
+        self.recent: dict[str, float] = {}
+
+    def __getstate__(self) -> dict:
+        return {"hashes": self.hashes, "scores": self.scores, "recent": {}}
+
+    def get(self, stem: str) -> float | None:
+        """The score of a word or beginning, None if no labelled text holds it."""
+        value = xxhash.xxh64_intdigest(stem.encode("utf-8", "replace"), seed=42)
+        value -= (value >> 63) << 64
+        at = bisect_left(self.hashes, value)
+        return self.scores[at] if at < len(self.hashes) and self.hashes[at] == value else None
+
+    def inherited(self, word: str) -> float:
+        """The score of a word that no labelled text holds."""
+        for n in ENDINGS:
+            if len(word) - n >= BEGINNINGS[-1] and (s := self.get(word[:-n])):
+                return INHERITED * s
+        return INHERITED * next((s for n in BEGINNINGS if (s := self.get("^" + word[:n]))), 0.0)
+
+    def score(self, word: str) -> float:
+        found = self.recent.get(word)
+        if found is None:
+            if len(self.recent) >= self.REMEMBERED:
+                self.recent.clear()
+            known = self.get(word)
+            found = self.recent[word] = self.inherited(word) if known is None else known
+        return found
+
+
 @dataclass
 class ToxicityModel:
     """Word scores (before the drift) and the parameters that judge segments."""
 
-    scores: dict[str, float]
+    lexicon: Lexicon
     decay: float = 1.0
     scale: float = 1.0
     slope: float = 1.0
     offset: float = 0.0
 
 
-def inherited_score(word: str, scores: dict[str, float]) -> float:
-    """The score of a word that no labelled text holds; ``^`` marks beginnings."""
-    for n in ENDINGS:
-        if len(word) - n >= BEGINNINGS[-1] and scores.get(word[:-n]):
-            return INHERITED * scores[word[:-n]]
-    return INHERITED * next((s for n in BEGINNINGS if (s := scores.get("^" + word[:n]))), 0.0)
-
-
-def word_scores(words: list[str], scores: dict[str, float]) -> np.ndarray:
-    get = scores.get
-    return np.fromiter((inherited_score(w, scores) if (s := get(w)) is None else s for w in words),
-                       float, len(words)) - DRIFT
+def word_scores(words: list[str], lexicon: Lexicon) -> np.ndarray:
+    return np.fromiter(map(lexicon.score, words), float, len(words)) - DRIFT
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """(start, end, sum) of all maximal scoring segments, in one pass.
+    """(start, end, sum) of all maximal scoring segments, in time linear in the number of scores.
 
-    A candidate is kept with the running sums before and after it. A new candidate joins an
-    earlier one if that began lower and the sum has since risen above its end.
+    A candidate is kept with the running sums before and after it. A new candidate joins the last
+    earlier one that began lower, if the sum has since risen above that one's end. Each candidate
+    remembers which one that was, so later searches jump over all that lie between.
     """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
-    kept: list[tuple[float, float, int, int]] = []
+    kept: list[tuple[float, float, int, int, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         low, high, start = sums[at], sums[at + 1], at
-        while True:
-            k = len(kept) - 1
-            while k >= 0 and kept[k][0] >= low:
-                k -= 1
-            if k < 0 or kept[k][1] >= high:
-                kept.append((low, high, start, at + 1))
-                break
-            low, start = kept[k][0], kept[k][2]
-            del kept[k:]
-    return [(start, end, float(high - low)) for low, high, start, end in kept]
+        lower = len(kept) - 1
+        while lower >= 0 and kept[lower][0] >= low:
+            lower = kept[lower][4]
+        while lower >= 0 and kept[lower][1] < high:
+            joined = lower
+            low, _, start, _, lower = kept[joined]
+            del kept[joined:]
+        kept.append((low, high, start, at + 1, lower))
+    return [(start, end, float(high - low)) for low, high, start, end, _ in kept]
 
 
 def surprises(text: str, model: ToxicityModel) -> list[tuple[int, int, float]]:
@@ -102,7 +136,7 @@ def surprises(text: str, model: ToxicityModel) -> list[tuple[int, int, float]]:
     if not words:
         return []
     chance = math.log(model.scale * len(words))
-    found = [(a, b, model.decay * s - chance) for a, b, s in maximal_segments(word_scores(words, model.scores))]
+    found = [(a, b, model.decay * s - chance) for a, b, s in maximal_segments(word_scores(words, model.lexicon))]
     return [x for x in found if x[2] >= SIGNIFICANT]
 
 
@@ -183,36 +217,38 @@ def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(train: DataFrame) -> ToxicityModel:
-    """Learn from (text, label) rows; their number is bounded by the caller."""
+    """Learn from (text, label) rows; their number is bounded by the caller.
+
+    Three quarters of the texts teach the word scores. The others are scanned once, and both the
+    chance level and the curve are fitted on the segments found there.
+    """
     train = materialize(train.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4))), "labelled")
     counts = train.where("part > 0").mapInPandas(_count_words, "stem string, clean double, toxic double")
     words = materialize(counts.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "words")
-    lexicon = stem_scores(with_beginnings(words)).toPandas()
-    model = ToxicityModel(dict(zip(lexicon["stem"], lexicon["score"].astype(float))))
-    words = lexicon[~lexicon["stem"].str.startswith("^")]
-    model.decay = decay_rate(words["score"].to_numpy(float), words["share"].to_numpy(float))
-
-    def best_segments(frames):
-        for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                words = WORD.findall(text.lower())
-                found = maximal_segments(word_scores(words, model.scores))
-                rows.append((len(words), max((s for _, _, s in found), default=0.0)))
-            yield pd.DataFrame(rows, columns=["words", "best"]).assign(label=frame["label"].to_numpy())
-
-    best = train.where("part = 0").mapInPandas(best_segments, "words long, best double, label int").toPandas()
-    clean = best[(best["label"] == 0) & (best["words"] > 0)]
-    if len(clean):
-        model.scale = len(clean) / float((clean["words"] * np.exp(-model.decay * clean["best"])).sum())
-
-    def totals(frames):
+    table = stem_scores(with_beginnings(words)).select(
+        F.xxhash64("stem").alias("hash"), F.col("score").cast("float"),
+        F.when(~F.col("stem").startswith("^"), F.col("share")).otherwise(0.0).alias("share")).toArrow()
+    hashes, scores, shares = (table[c].to_numpy() for c in ("hash", "score", "share"))
+    model = ToxicityModel(Lexicon(hashes, scores), decay_rate(scores[shares > 0], shares[shares > 0]))
+    lexicon = train.sparkSession.sparkContext.broadcast(model.lexicon)
+
+    def scan(frames):
         for frame in frames:
-            yield pd.DataFrame({"total": [math.log1p(sum(s for _, _, s in surprises(t, model))) for t in frame["text"]],
-                                "label": frame["label"]})
-
-    judged = train.where("part = 0").mapInPandas(totals, "total double, label int").toPandas()
-    model.slope, model.offset = logistic_curve(judged["total"].to_numpy(float), judged["label"].to_numpy(float))
+            texts = [WORD.findall(text.lower()) for text in frame["text"]]
+            yield pd.DataFrame({"words": [len(t) for t in texts], "label": frame["label"], "sums": [
+                [s for _, _, s in maximal_segments(word_scores(t, lexicon.value))] for t in texts]})
+
+    scanned = train.where("part = 0").mapInPandas(scan, "words long, label int, sums array<double>")
+    judged = materialize(scanned, "segments")
+    best = F.coalesce(F.array_max("sums"), F.lit(0.0))
+    chance = judged.where("label = 0 and words > 0").agg(
+        F.count("*").alias("texts"), F.sum(F.col("words") * F.exp(-model.decay * best)).alias("expected")).first()
+    if chance["texts"]:
+        model.scale = chance["texts"] / chance["expected"]
+    surprise = F.transform("sums", lambda s: model.decay * s - F.log(model.scale * F.col("words")))
+    total = F.aggregate(F.filter(surprise, lambda s: s >= SIGNIFICANT), F.lit(0.0), lambda a, s: a + s)
+    totals = judged.select(F.log1p(total).alias("total"), "label").toArrow()
+    model.slope, model.offset = logistic_curve(totals["total"].to_numpy(), totals["label"].to_numpy())
     return model
 
 

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -36,6 +37,26 @@ def test_segments_equal_the_definition():
         assert [(a, b) for a, b, _ in tox.maximal_segments(scores)] == brute_force_segments(scores.tolist())
 
 
+def test_scan_takes_linear_time():
+    """On steadily falling sums, sixteen times the words take nowhere near 256 times as long."""
+    def seconds(n):
+        scores = np.tile([1.0, -2.0], n)
+        start = time.process_time()
+        assert len(tox.maximal_segments(scores)) == n
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(160_000) < 60 * seconds(10_000)
+
+
+def test_scan_joins_nested_segments():
+    rng = np.random.default_rng(9)
+    for _ in range(30):
+        scores = rng.integers(-3, 4, 40).astype(float)
+        spans = [(a, b) for a, b, _ in tox.maximal_segments(scores)]
+        assert all(b <= c for (_, b), (c, _) in zip(spans, spans[1:]))
+        assert sum(b - a for a, b in spans) >= (scores > 0).sum()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(4)
@@ -59,7 +80,7 @@ def test_clean_words_may_begin_like_an_insult(spark):
     rng = random.Random(6)
     rows = [(made_up_text(rng, i % 5 == 0) + (" grobbin" if i % 40 < 5 else ""), int(i % 5 == 0)) for i in range(600)]
     model = tox.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
-    neutral, unseen, inflected, insult = tox.word_scores(["grobbin", "grobato", "snarfitly", "snarfit"], model.scores)
+    neutral, unseen, inflected, insult = tox.word_scores(["grobbin", "grobato", "snarfitly", "snarfit"], model.lexicon)
     assert neutral <= 0 and unseen <= 0 and neutral < inflected < insult
     assert all(tox.toxicity(f"{made_up_text(rng, False)} grobbin grobato snarlen plonter", model) < 0.5 for _ in range(50))
 
