@@ -6,7 +6,7 @@ sequence crosses documents and none needs padding. Sequences of equal length lie
 folder of the stored table, from which a training job draws its batches.
 
 Texts repeat most of their words. The vocabulary never joins text across white space, so each
-task encodes every different word once and puts texts together from the ids of their words.
+process encodes every different word once and puts texts together from the ids of their words.
 
 Defined results: a null, empty or blank text has only the id that ends each document; repeated
 rows are packed each; columns other than id and text are ignored; an empty table gives no rows.
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructField, StructType
 from lineweave.session import fresh_scratch_path
 
 LONGEST = 4096
+GROUP_CHARS = 1 << 20
 END_ID = 2
 #: A character whose ids never occur within other words: it separates words that are encoded together.
 SEPARATOR = "\0"
@@ -35,7 +36,7 @@ SEPARATOR = "\0"
 class WordEncoder:
     """Ids of texts as little-endian 32-bit integers, by the words between blanks."""
 
-    REMEMBERED = 1 << 18
+    REMEMBERED = 1 << 19
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -59,15 +60,31 @@ class WordEncoder:
             starts = [0, *[e + 1 for e in ends[:-1]]]
             self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, starts, ends, strict=True))
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            if len(self.known) > self.REMEMBERED:
-                self.known.clear()
-                new = list(dict.fromkeys(words))
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Words that are new to the encoder are encoded together, for all ``texts`` at once."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > self.REMEMBERED:
+            self.known.clear()
+        self._learn(list(set().union(*words) - self.known.keys()))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+
+_ENCODERS: dict[int, WordEncoder] = {}
+
+
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The process's encoder for a vocabulary, with the words it has met in earlier tasks."""
+    key = hash(tokenizer_json)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = WordEncoder(tokenizer_json)
+    return _ENCODERS[key]
+
+
+def groups_of_texts(texts: pd.Series, chars: int = GROUP_CHARS) -> Iterator[slice]:
+    """Consecutive texts of about ``chars`` characters in all."""
+    group = texts.str.len().cumsum().to_numpy() // chars
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in zip(edges, edges[1:]))
 
 
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -91,17 +108,18 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, number = WordEncoder(vocabulary.value), 0
+        encoder, number = word_encoder(vocabulary.value), 0
         task = TaskContext.get().partitionId()
         for frame in frames:
-            rows = []
-            for key, text in zip(frame["id"], frame["text"]):
-                ids, start = encoder.encode(text) + end, 0
-                for length in piece_lengths(len(ids) // 4, longest):
-                    sequence = length.bit_length() - 1 << 58 | task << 34 | number
-                    rows.append((key, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, sequence))
-                    start, number = start + length, number + 1
-            yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id"])
+            for group in groups_of_texts(frame["text"]):
+                rows = []
+                for key, ids in zip(frame["id"][group], encoder.encode(frame["text"][group].tolist())):
+                    ids, start = ids + end, 0
+                    for length in piece_lengths(len(ids) // 4, longest):
+                        sequence = length.bit_length() - 1 << 58 | task << 34 | number
+                        rows.append((key, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, sequence))
+                        start, number = start + length, number + 1
+                yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     schema = StructType([StructField("id", texts.schema["id"].dataType), *StructType.fromDDL(

@@ -30,9 +30,9 @@ def test_words_give_the_ids_of_the_whole_text(vocabulary, reference):
     encoder.REMEMBERED = 500
     letters = ["ab", "don't", "'s", " ", "\n", "  ", "\t", "\r\n", "\0", "12", "É", "é", "́", "İ", "Σ", " ", " ", "\x1c", "\x85", "…",
                "漢", "🙂", "<|endoftext|>", "!?", "ﬁ", "​", "각", "가"]
-    for _ in range(1500):
-        text = "".join(random.choice(letters) for _ in range(random.randint(0, 30)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference(text), repr(text)
+    for _ in range(150):
+        texts = ["".join(random.choice(letters) for _ in range(random.randint(0, 30))) for _ in range(10)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [reference(t) for t in texts]
 
 
 def test_lengths_are_powers_of_two():
