@@ -46,26 +46,39 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.separator = self._encode([SEPARATOR])[0]
+        self.final = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        word_end = self.tokenizer.model.end_of_word_suffix
+        self.final[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _remember(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        buffer = ids.tobytes()
+        self.known.update((w, buffer[a:b]) for w, a, b in zip(words, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
+
     def _learn(self, words: list[str]) -> None:
+        """Encode words together: those of letters only end at a token that ends words, others at a separator."""
+        letters = [w for w in words if w.isalpha()]
+        ids = self._encode([" ".join(letters)])[0]
+        ends = np.flatnonzero(self.final[ids]) + 1
+        if len(ends) == len(letters):
+            self._remember(letters, ids, np.concatenate([[0], ends[:-1]]) if letters else ends, ends)
+            words = [w for w in words if not w.isalpha()]
         alone = [w for w in words if SEPARATOR in w]
         self.known.update((w, ids.tobytes()) for w, ids in zip(alone, self._encode(alone)))
         words = [w for w in words if SEPARATOR not in w]
         if words:
             ids = self._encode([f" {SEPARATOR} ".join(words)])[0]
-            ends = [*np.flatnonzero(ids == self.separator[0]).tolist(), len(ids)]
-            starts = [0, *[e + 1 for e in ends[:-1]]]
-            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, starts, ends, strict=True))
+            between = np.flatnonzero(ids == self.separator[0])
+            self._remember(words, ids, np.concatenate([[0], between + 1]), np.append(between, len(ids)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Words that are new to the encoder are encoded together, for all ``texts`` at once."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.REMEMBERED:
             self.known.clear()
-        self._learn(list(set().union(*words) - self.known.keys()))
+        self._learn([w for w in set().union(*words) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 

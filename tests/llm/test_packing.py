@@ -28,10 +28,10 @@ def test_words_give_the_ids_of_the_whole_text(vocabulary, reference):
     random.seed(5)
     encoder = packing.WordEncoder(vocabulary)
     encoder.REMEMBERED = 500
-    letters = ["ab", "don't", "'s", " ", "\n", "  ", "\t", "\r\n", "\0", "12", "É", "é", "́", "İ", "Σ", " ", " ", "\x1c", "\x85", "…",
+    letters = ["ab", "H", "̱", "don't", "'s", " ", "\n", "  ", "\t", "\r\n", "\0", "12", "É", "é", "́", "İ", "Σ", " ", " ", "\x1c", "\x85", "…",
                "漢", "🙂", "<|endoftext|>", "!?", "ﬁ", "​", "각", "가"]
     for _ in range(150):
-        texts = ["".join(random.choice(letters) for _ in range(random.randint(0, 30))) for _ in range(10)]
+        texts = ["".join(random.choice(letters) for _ in range(random.randint(0, 30))) for _ in range(random.randint(1, 9))]
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [reference(t) for t in texts]
 
 
