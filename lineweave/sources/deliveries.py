@@ -9,9 +9,11 @@ holds a large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineweave.operators.ordered import ordered_digest, runs_of_rows, with_neighbours
+
 LINE_KEY = ("dataset_id", "line_no")
 
 
@@ -108,3 +110,70 @@ def line_profile(current: DataFrame) -> DataFrame:
         F.max(chars).alias("max_chars"),
         F.sum(chars).alias("total_chars"),
         F.count_if(F.col("value").rlike("[^\\x00-\\x7F]")).alias("non_ascii_lines"))
+
+
+def missing_line_runs(raw_with_source: DataFrame) -> DataFrame:
+    """Longest stretches of line numbers without a current line, from 1 to each file's last delivered number.
+
+    A row after the last number closes each file, so a stretch is what lies between a row and the
+    current line before it.
+    """
+    file_key = ["source", "dataset_id"]
+    lines = raw_with_source.where(F.col("value").isNotNull()).select("source", *LINE_KEY).distinct()
+    ends = raw_with_source.groupBy(*file_key).agg((F.max("line_no") + 1).alias("line_no"))
+    rows = lines.withColumn("current", F.lit(True)).unionByName(ends.withColumn("current", F.lit(False)))
+    before = F.coalesce(F.col("before.line_no"), F.lit(0))
+    return with_neighbours(rows, file_key, "line_no", F.col("current"), [], before="before").select(
+        *file_key, (before + 1).alias("first_line"), (F.col("line_no") - 1).alias("last_line"),
+        (F.col("line_no") - 1 - before).alias("lines")).where("lines > 0")
+
+
+def lost_line_context(raw_with_source: DataFrame) -> DataFrame:
+    """Each line that only arrived as null, with the nearest current lines of its file on both sides."""
+    lines = raw_with_source.groupBy("source", *LINE_KEY).agg(_latest_non_null()["value"].alias("value"))
+    near = with_neighbours(lines, ["source", "dataset_id"], "line_no", F.col("value").isNotNull(), ["value"], "before", "after")
+    return near.where(F.col("value").isNull()).select(
+        "source", *LINE_KEY, F.col("before.line_no").alias("previous_line"), F.col("before.value").alias("previous_value"),
+        F.col("after.line_no").alias("next_line"), F.col("after.value").alias("next_value"))
+
+
+def file_digests(current: DataFrame) -> DataFrame:
+    """Per file of current lines: the length of its text in bytes and a digest that equal texts share."""
+    file_key = ["source", "dataset_id"]
+    sizes = current.groupBy(*file_key).agg(F.sum(F.octet_length("value") + 1).cast("bigint").alias("bytes"))
+    return sizes.join(ordered_digest(current, file_key, "line_no", "value"), file_key)
+
+
+def repeated_line_runs(current: DataFrame) -> DataFrame:
+    """Stretches of two or more consecutive lines of a file that hold the same text, blank lines aside."""
+    runs = runs_of_rows(current.where("value <> ''"), ["source", "dataset_id"], "line_no", "value")
+    return runs.where("rows > 1").select("source", "dataset_id", F.col("first").alias("first_line"),
+                                         F.col("last").alias("last_line"), F.col("rows").alias("lines"), "value")
+
+
+def delivery_delay_profile(raw_with_source: DataFrame) -> DataFrame:
+    """Per file and month: lines that arrived and corrections, with the median and longest delay of each.
+
+    A delay is counted in whole seconds since the first delivery of the file. Equal delays are
+    counted before they are ordered, so a month of a file has at most as many rows as seconds.
+    """
+    file_key = ["source", "dataset_id"]
+    kind = [*file_key, "month", "correction"]
+    starts = raw_with_source.groupBy(*file_key).agg(F.min("loaded_at").alias("start"))
+    versions = raw_with_source.where(F.col("value").isNotNull()).select("source", *LINE_KEY, "value", "loaded_at").distinct()
+    before = F.lag("value").over(Window.partitionBy("source", *LINE_KEY).orderBy("loaded_at"))
+    arrivals = versions.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("value")))
+    delays = arrivals.join(starts, file_key).groupBy(
+        *file_key, F.trunc("loaded_at", "month").alias("month"), F.col("before").isNotNull().alias("correction"),
+        F.timestamp_diff("SECOND", "start", "loaded_at").alias("delay")).agg(F.count("*").alias("rows"))
+    ordered = Window.partitionBy(*kind).orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = delays.withColumn("reached", F.sum("rows").over(ordered)).withColumn(
+        "total", F.sum("rows").over(Window.partitionBy(*kind)))
+
+    def of(correction: bool, name: str) -> list[Column]:
+        here = F.col("correction") == correction
+        return [F.coalesce(F.sum(F.when(here, F.col("rows"))), F.lit(0)).alias(f"{name}s"),
+                F.min(F.when(here & (2 * F.col("reached") >= F.col("total")), F.col("delay"))).alias(f"{name}_delay_median"),
+                F.max(F.when(here, F.col("delay"))).alias(f"{name}_delay_max")]
+
+    return reached.groupBy(*file_key, "month").agg(*of(False, "line"), *of(True, "correction"))
