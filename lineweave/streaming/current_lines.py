@@ -8,12 +8,15 @@ since it was read wouldn't be read again from there, so then the stream starts a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineweave.session import input_id, table_location
 from lineweave.sources.keyed import KeyedTable
 from lineweave.sources.merge import delivered, line_table
+from lineweave.sources.store import materialize, replace_table, try_read
 from lineweave.sources.tables import LINE_SCHEMA, LINE_TABLES, read_line_table
 
 
@@ -25,22 +28,26 @@ def line_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     return reader.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
-def input_files(spark: SparkSession, data_dir: str, tables) -> dict[str, str]:
+def input_files(spark: SparkSession, data_dir: str, tables) -> DataFrame:
     """Size and time of change of every file of the tables."""
-    files = {}
-    for table in tables:
-        facts = read_line_table(spark, data_dir, table).select(
-            F.col("_metadata.file_path"), F.concat_ws("/", "_metadata.file_size", "_metadata.file_modification_time"))
-        files |= {r[0]: r[1] for r in facts.distinct().collect()}
-    return files
+    files = [read_line_table(spark, data_dir, table).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").cast("long").alias("changed")).distinct() for table in tables]
+    return reduce(DataFrame.unionByName, files)
+
 
+def consume(path: str, spark: SparkSession, data_dir: str, tables, start) -> None:
+    """Run ``start(checkpoint)`` to its end, from progress saved in ``path`` unless a known file has changed.
 
-def consume(store: KeyedTable, spark: SparkSession, data_dir: str, tables, start) -> None:
-    """Run ``start(checkpoint)`` to its end, from saved progress unless a known file has changed."""
-    known, files = store.marks(), input_files(spark, data_dir, tables)
-    run = int(known.get("run", 0)) + any(f"file {p}" in known and known[f"file {p}"] != v for p, v in files.items())
-    start(f"{store.path}/progress/{run}").awaitTermination()
-    store.mark({"run": str(run)} | {f"file {p}": v for p, v in files.items()})
+    The files that were read are kept as a table there, with the number of the fresh start they belong to.
+    """
+    files, known, run = materialize(input_files(spark, data_dir, tables), "files"), try_read(spark, f"{path}/files"), 0
+    if known is not None:
+        rewritten = files.join(known.select("file", F.struct("size", "changed").alias("then")), "file").where(
+            F.struct("size", "changed") != F.col("then"))
+        run = known.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] + (0 if rewritten.isEmpty() else 1)
+    start(f"{path}/progress/{run}").awaitTermination()
+    replace_table(files.withColumn("run", F.lit(run)), f"{path}/files")
 
 
 def start_current_lines(streams: dict, store: KeyedTable, checkpoint: str, trigger: dict | None = None):
@@ -56,7 +63,8 @@ def start_current_lines(streams: dict, store: KeyedTable, checkpoint: str, trigg
 
 def stream_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume everything available in the six tables, then return the current lines."""
-    store = line_table(spark, f"{table_location(spark, 'stream_current_lines')}/{input_id(data_dir)}")
+    path = f"{table_location(spark, 'stream_current_lines')}/{input_id(data_dir)}"
+    store = line_table(spark, path)
     streams = {t: line_stream(spark, data_dir, t) for t in LINE_TABLES}
-    consume(store, spark, data_dir, LINE_TABLES, lambda progress: start_current_lines(streams, store, progress))
+    consume(path, spark, data_dir, LINE_TABLES, lambda progress: start_current_lines(streams, store, progress))
     return store.table()

@@ -1,11 +1,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lineweave.sources import deliveries as dl
 from lineweave.sources.keyed import KeyedTable
-from lineweave.sources.merge import delivered, line_table, merge_in_batches
+from lineweave.sources.merge import between, delivered, line_table, merge_in_batches
 from lineweave.sources.textfiles import read_numbered_lines
 
 T0 = dt.datetime(2026, 1, 1)
@@ -103,31 +104,43 @@ def test_merge_gives_current_lines_for_any_split(spark, tmp_folder):
     assert sorted(monthly.table().collect()) == expected
 
 
-def test_merge_includes_rows_that_arrive_later_in_an_old_range(spark, tmp_folder):
+def test_merge_includes_rows_that_arrive_later_in_an_old_range(spark, tmp_folder, monkeypatch):
     store = line_table(spark, tmp_folder + "/store", buckets=4)
     merge_in_batches(store, raw_frame(spark))
-    state = store.state()
-    merge_in_batches(store, raw_frame(spark))
-    assert store.state() == state
+    with monkeypatch.context() as unchanged:
+        unchanged.setattr(store, "upsert", lambda rows: 1 / 0)
+        merge_in_batches(store, raw_frame(spark))
     more = raw_frame(spark, [*RAW, ("token_lines", "a", 2, "corrected", t(3)), ("token_lines", "a", 4, "new", t(2)),
                              ("race_lines", "c", 1, "Time: 1", t(1))])
     expected = sorted(dl.current_lines(more, with_source=True).drop("deliveries").collect())
     assert sorted(merge_in_batches(store, more).collect()) == expected
 
 
-def test_stop_between_write_and_state_leaves_the_table_as_it_was(spark, tmp_folder):
+def test_stop_before_the_partitions_are_replaced_leaves_the_table_as_it_was(spark, tmp_folder, monkeypatch):
     store = KeyedTable(spark, tmp_folder + "/table", "k string, n bigint", ["k"], buckets=4)
     store.upsert(spark.createDataFrame([(x, 1) for x in "abcdefgh"], "k string, n bigint"))
     before = sorted(store.table().collect())
-    store.write_buckets(spark.createDataFrame([("a", 2)], "k string, n bigint"), store.state())
+    with monkeypatch.context() as stopped:
+        stopped.setattr("lineweave.sources.keyed.materialize", lambda df, label: df.foreach(lambda row: None) or 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.upsert(spark.createDataFrame([("a", 2)], "k string, n bigint"))
     assert sorted(store.table().collect()) == before
 
 
 def test_update_rewrites_only_the_buckets_it_touches(spark, tmp_folder):
     store = KeyedTable(spark, tmp_folder + "/table", "k string, n bigint", ["k"], buckets=8)
+
+    def files():
+        return {(r[0], r[1]) for r in spark.read.parquet(store.path).select("bucket", "_metadata.file_path").distinct().collect()}
+
     store.upsert(spark.createDataFrame([(x, 1) for x in "abcdefgh"], "k string, n bigint"))
-    before = store.state()
+    before = files()
     store.upsert(spark.createDataFrame([("a", 2), ("z", 3)], "k string, n bigint"))
-    after = store.state()
-    assert sum(after.get(k) != v for k, v in before.items()) <= 2
+    assert len({bucket for bucket, _ in before - files()}) <= 2
     assert sorted(store.table().collect()) == [("a", 2), *[(x, 1) for x in "bcdefgh"], ("z", 3)]
+
+
+def test_a_batch_reads_only_its_time_range(spark, tmp_folder):
+    raw_frame(spark).write.parquet(tmp_folder + "/raw")
+    plan = between(spark.read.parquet(tmp_folder + "/raw"), t(30), t(60))._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(loaded_at" in plan and "LessThan(loaded_at" in plan

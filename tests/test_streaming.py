@@ -2,13 +2,14 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from lineweave.plans import tokens
 from lineweave.sources import deliveries as dl
 from lineweave.sources.merge import line_table
 from lineweave.sources.tables import LINE_SCHEMA, LINE_TABLES
 from lineweave.streaming.current_lines import start_current_lines, stream_current_lines
-from lineweave.streaming.token_sums import code_table, start_token_codes, stream_boundary_token_sum
+from lineweave.streaming.token_sums import TokenSums, start_token_sums, stream_boundary_token_sum
 from tests.helpers import DIGIT_WORDS, words
 
 T0 = dt.datetime(2026, 3, 1)
@@ -57,18 +58,37 @@ def test_stream_current_lines_with_restart(spark, tmp_folder):
 
 def test_stream_token_sums_replace_superseded_codes(spark, tmp_folder):
     src, ck = f"{tmp_folder}/src", f"{tmp_folder}/ck"
-    store = code_table(spark, f"{tmp_folder}/sink", buckets=4)
+    store = TokenSums(spark, f"{tmp_folder}/sink", buckets=4)
     write_chunks(spark, src, CHUNKS[:1])
-    start_token_codes(stream(spark, src), words(), store, ck).awaitTermination()
+    start_token_sums(stream(spark, src), words(), store, ck).awaitTermination()
     write_chunks(spark, src + "/more", CHUNKS[1:])
-    start_token_codes(stream(spark, src), words(), store, ck).awaitTermination()
-    got = sorted(tuple(r) for r in tokens.code_sums(store.table()).collect())
+    start_token_sums(stream(spark, src), words(), store, ck).awaitTermination()
+    got = sorted(tuple(r) for r in store.table().collect())
     cur = expected_lines(spark, CHUNKS).drop("source")
     exp = sorted(tuple(r) for r in tokens.code_sums(tokens.boundary_digits(cur, words())).collect())
     assert got == exp
     assert got == [("a", 3, 2, 77 + 99), ("b", 1, 1, 33)]
 
 
+def test_a_batch_repeated_after_a_stop_changes_nothing(spark, tmp_folder, monkeypatch):
+    """Whether the query stops between the two writes or after both."""
+    store = TokenSums(spark, f"{tmp_folder}/sink", buckets=4)
+
+    def codes(rows):
+        return spark.createDataFrame(rows, "dataset_id string, line_no bigint, code int, loaded_at timestamp_ntz")
+
+    first = codes([("a", 1, 21, t(0)), ("a", 2, None, t(0)), ("b", 1, 33, t(0))])
+    second = codes([("a", 1, 77, t(5)), ("a", 2, 11, t(6)), ("c", 1, None, t(6)), ("b", 1, 99, t(-1))])
+    store.add(first, "0")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.codes, "upsert", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.add(second, "1")
+    for _ in range(2):
+        store.add(second, "1")
+        assert sorted(map(tuple, store.table().collect())) == [("a", 2, 2, 88), ("b", 1, 1, 33), ("c", 1, 0, None)]
+
+
 def test_streams_read_rewritten_and_new_files_again(spark, tmp_folder):
     for name in LINE_TABLES:
         spark.createDataFrame([], LINE_SCHEMA).write.parquet(f"{tmp_folder}/{name}.parquet")
