@@ -12,7 +12,8 @@ behind; the list that is written at the end names those that count, and the read
 Pages with equal payloads of some size are stored once; the others become revisit records.
 
 Defined results: a null payload is empty; a record without an id keeps none; pages repeated
-with the same id and payload are each a record of the same kind; other columns are ignored.
+with the same id and payload are each a record of the same kind; different payloads under one id
+are told apart, so each is stored; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -192,15 +193,14 @@ def chunked_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     stored = facts.groupBy("payload_digest").agg(
         F.max("record_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = facts.join(stored, "payload_digest").where("record_id <> refers_to").select(
-        "record_id", "refers_to").distinct()
+        "record_id", "payload_digest", "refers_to").distinct()
     revisit = F.col("refers_to").isNotNull()
     count = F.when(revisit, 1).otherwise(F.greatest(F.ceil(F.col("payload_bytes") / chunk_bytes), F.lit(1))).cast("int")
-    pieces = F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.when(
-        ~revisit, F.call_function("substring", F.col("payload"), k * chunk_bytes + 1, F.lit(chunk_bytes))))
-    return rows.join(revisits, "record_id", "left").select(
-        "record_id", F.when(revisit, "revisit").otherwise("response").alias("record_type"), "refers_to", "url",
-        F.posexplode(pieces).alias("chunk_no", "data"), "payload_bytes", "payload_digest", count.alias("_count")).select(
-        "record_id", "record_type", "refers_to", "url", "chunk_no", "data", "payload_bytes", "payload_digest",
+    data = F.call_function("substring", F.col("payload"), F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))
+    return rows.join(revisits, ["record_id", "payload_digest"], "left").select(
+        "*", revisit.alias("_revisit"), count.alias("_count"), F.explode(F.sequence(F.lit(0), count - 1)).alias("chunk_no")).select(
+        "record_id", F.when(F.col("_revisit"), "revisit").otherwise("response").alias("record_type"), "refers_to", "url",
+        "chunk_no", F.when(~F.col("_revisit"), data).alias("data"), "payload_bytes", "payload_digest",
         (F.col("chunk_no") == F.col("_count") - 1).alias("last"))
 
 
