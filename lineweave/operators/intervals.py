@@ -68,8 +68,10 @@ def merge_intervals_by_blocks(df: DataFrame, keys, lo: str = "lo", hi: str = "hi
     return pieces.groupBy(*keys, "_piece").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_piece")
 
 
-#: Segments are also cut at the borders of about this many equal blocks of a file's values.
+#: Segments are also cut at the borders of equal blocks of a file's values: at least so many, and
+#: more for files with more rules and intervals than that many blocks should hold.
 BLOCKS = 32
+ROWS_PER_BLOCK = 1 << 12
 
 
 def numbered_segments(rules: DataFrame, extents: DataFrame, stages, file_key: str) -> DataFrame:
@@ -107,8 +109,10 @@ def covered_segments(rules: DataFrame, segments: DataFrame, file_key: str) -> Da
 def stage_segments(rules: DataFrame, extents: DataFrame, stages, file_key: str) -> DataFrame:
     """One row per segment and distinct shift of the rules covering it (0 where none does).
 
-    Columns: file_key, stage_no, n, s_lo, s_hi, delta.
+    Columns: file_key, stage_no, n, s_lo, s_hi, delta. Rules with the same shift are merged first,
+    so rules that overlap give no more rows than the different places they send values to.
     """
+    rules = materialize(merge_intervals(rules, [file_key, "stage_no", "delta"]), "merged-rules")
     segments, key = numbered_segments(rules, extents, stages, file_key), [file_key, "stage_no", "n"]
     shifts = covered_segments(rules, segments, file_key).select(*key, "delta").distinct()
     return segments.join(shifts, key, "left").withColumn("delta", F.coalesce("delta", F.lit(0).cast("bigint")))
@@ -118,9 +122,9 @@ def file_extents(starts: DataFrame, rules: DataFrame, file_key: str) -> DataFram
     """Per file: ``extent``, above every value that ``starts`` can reach, and the ``shift`` of its blocks."""
     tops = F.greatest(F.col("hi"), F.col("hi") + F.col("delta"))
     reach = starts.select(file_key, F.col("hi").alias("top")).unionByName(rules.select(file_key, tops.alias("top")))
-    bits = F.length(F.bin("extent"))
-    return reach.groupBy(file_key).agg(F.max("top").alias("extent")).withColumn(
-        "shift", F.greatest(bits - F.length(F.bin(F.lit(BLOCKS))) + 1, F.lit(0)))
+    blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.col("rows") / ROWS_PER_BLOCK))
+    return reach.groupBy(file_key).agg(F.max("top").alias("extent"), F.count("*").alias("rows")).withColumn(
+        "shift", F.greatest(F.length(F.bin("extent")) - F.length(F.bin(blocks)) + 1, F.lit(0))).drop("rows")
 
 
 def images(current: DataFrame, segments: DataFrame, keys, file_key: str) -> DataFrame:

@@ -20,6 +20,7 @@ from lineweave.functions.text import digit_runs
 from lineweave.operators.intervals import (containment_join, covered_segments, file_extents, merge_intervals_by_blocks,
                                           numbered_segments, remap_through_stages, stage_segments)
 from lineweave.operators.running import running_count
+from lineweave.operators.series import expand_series
 from lineweave.plans.common import current_lines_of
 from lineweave.sources.keyed import write_report
 from lineweave.sources.store import materialize, write_whole_table
@@ -281,8 +282,7 @@ def seed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_stage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = AlmanacFrames.load(spark, data_dir, staged=True).point_sets()
-    return sets.select("dataset_id", "pos", "stage_no",
-                       F.explode(F.sequence("lo", F.col("hi") - 1)).alias("value"))
+    return expand_series(sets, F.col("lo"), F.col("hi") - 1, "value").select("dataset_id", "pos", "stage_no", "value")
 
 
 def point_locations(spark: SparkSession, data_dir: str) -> DataFrame:

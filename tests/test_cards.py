@@ -99,3 +99,13 @@ def test_overlap_summary_from_lines_keeps_files_without_cards(spark):
     got = {r["dataset_id"]: (r["cards"], r["matching_cards"], r["score_sum"])
            for r in cards.line_overlap_summary(lines).collect()}
     assert got == {"f": (1, 1, 2.0), "g": (1, 0, None), "h": (0, 0, None)}
+
+
+def test_long_chains_keep_the_plan_as_it_is(spark):
+    """Made-up cards that each feed the next: one more level for every card, and one stored table for all levels."""
+    def levels(n):
+        df = spark.createDataFrame([("f", i, i, 1) for i in range(1, n + 1)], "dataset_id string, line_no bigint, card_id bigint, reach int")
+        return expand_levels(df.select("dataset_id", "line_no"), band_edges(df))
+    short, long = levels(2), levels(24)
+    assert long.count() == 24 * 25 // 2 and long.agg({"depth": "max"}).first()[0] == 23
+    assert len(long._jdf.queryExecution().toString()) < 1.2 * len(short._jdf.queryExecution().toString())

@@ -3,8 +3,9 @@ import random
 from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import levels_for
-from lineweave.operators.intervals import (containment_join, merge_intervals, merge_intervals_by_blocks,
+from lineweave.operators.intervals import (containment_join, file_extents, merge_intervals, merge_intervals_by_blocks,
                                           remap_through_stages, stage_segments)
+from lineweave.operators.series import expand_series
 
 
 def test_containment_join_matches_brute_force(spark):
@@ -84,3 +85,26 @@ def test_remap_matches_point_enumeration(spark):
             for r in out.where((F.col("k") == k) & (F.col("stage_no") == stage)).collect():
                 got.update(range(r["lo"], r["hi"]))
             assert got == brute_remap(set(range(lo, hi)), rules, [1, 2, 3][:stage]), (k, stage)
+
+
+def test_nested_rules_give_rows_in_proportion_to_the_result(spark):
+    """10,000 rules inside one another that share two shifts, and a file of many rules in many blocks."""
+    nested = spark.range(10_000).select(F.lit("a").alias("dataset_id"), F.lit(1).alias("stage_no"), F.col("id").alias("lo"),
+                                        (30_000 - F.col("id")).alias("hi"), (F.col("id") % 2).alias("delta"))
+    starts = spark.createDataFrame([("a", 0, 40_000)], "dataset_id string, lo bigint, hi bigint")
+    extents = file_extents(starts, nested, "dataset_id")
+    rows = stage_segments(nested, extents, [1], "dataset_id").orderBy("s_lo", "delta").collect()
+    assert len(rows) < 150
+    assert {r["delta"] for r in rows if r["s_lo"] == 0} == {0} and {r["delta"] for r in rows if r["s_lo"] == 1} == {0, 1}
+    many = nested.crossJoin(spark.range(100).select("id")).drop("id")
+    extent, shift = file_extents(starts, many, "dataset_id").select("extent", "shift").first()
+    assert extent >> shift > 64
+
+
+def test_long_series_are_made_by_many_tasks(spark):
+    rows = [(1, 0, 20_000_000), (2, 5, 5), (3, 7, 6), (4, None, 3), (5, -2, 1)]
+    made = expand_series(spark.createDataFrame(rows, "k int, a bigint, b bigint"), F.col("a"), F.col("b"), "x", chunk=1 << 18)
+    assert {r["k"]: (r["count"], r["total"]) for r in made.groupBy("k").agg(
+        F.count("*").alias("count"), F.sum("x").alias("total")).collect()} == {
+        1: (20_000_001, 20_000_001 * 10_000_000), 2: (1, 5), 5: (4, -2)}
+    assert made.where("k = 1").groupBy(F.spark_partition_id()).count().count() == 8
