@@ -103,8 +103,8 @@ def group_thresholds(measured: DataFrame, groups=("lang", "source")) -> DataFram
 
 
 def judge(docs: DataFrame, groups=("lang", "source"), text_col: str = "text") -> DataFrame:
-    """``docs`` without the text, with its counts, ``base_failed`` and ``kept``."""
-    measured = materialize(with_text_measures(docs, text_col), "measures")
+    """``docs`` without the text, with its counts, ``base_failed`` and ``kept``; columns of these names are replaced."""
+    measured = materialize(with_text_measures(docs.drop("base_failed", "kept"), text_col), "measures")
     limits = group_thresholds(measured, groups)
     within = F.lit(True)
     for name, value in measures().items():
