@@ -127,8 +127,8 @@ def file_extents(starts: DataFrame, rules: DataFrame, file_key: str) -> DataFram
         "shift", F.greatest(F.length(F.bin("extent")) - F.length(F.bin(blocks)) + 1, F.lit(0))).drop("rows")
 
 
-def images(current: DataFrame, segments: DataFrame, keys, file_key: str) -> DataFrame:
-    """Images of the intervals in ``current`` (keys, lo, hi, shift) under one stage's ``segments``.
+def shifted_pieces(current: DataFrame, segments: DataFrame, keys, file_key: str) -> DataFrame:
+    """The intervals in ``current`` (keys, lo, hi, shift) cut by one stage's ``segments``, each piece with its ``delta``.
 
     An interval reaches from the segment of its first value to that of its last. Both are found
     by sorting values and segment starts together; as a segment starts at every block's border,
@@ -143,7 +143,42 @@ def images(current: DataFrame, segments: DataFrame, keys, file_key: str) -> Data
     reach = found.groupBy(*keys, "shift", "lo", "hi").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     parts = reach.withColumn("n", F.explode(F.sequence("first", "last"))).join(segments, [file_key, "n"])
     low, high = F.greatest("lo", "s_lo"), F.least(F.col("hi"), F.coalesce("s_hi", "hi"))
-    return parts.select(*keys, "shift", (low + F.col("delta")).alias("lo"), (high + F.col("delta")).alias("hi"))
+    return parts.select(*keys, "shift", low.alias("lo"), high.alias("hi"), "delta")
+
+
+def images(current: DataFrame, segments: DataFrame, keys, file_key: str) -> DataFrame:
+    """Images of the intervals in ``current`` (keys, lo, hi, shift) under one stage's ``segments``."""
+    return shifted_pieces(current, segments, keys, file_key).select(
+        *keys, "shift", (F.col("lo") + F.col("delta")).alias("lo"), (F.col("hi") + F.col("delta")).alias("hi"))
+
+
+def combined_shifts(rules: DataFrame, stages, file_key: str = "dataset_id") -> DataFrame:
+    """All stages as one: per value, the shifts that lead from it straight to its last values.
+
+    ``rules`` is as for ``remap_through_stages``. Result: file_key, lo, hi and shift, one row for
+    each shift of the longest intervals whose values share all their shifts. Intervals that only
+    keep their values are left out. Values travel in groups of equal shift so far, so ways that
+    meet again are followed once.
+    """
+    rules = materialize(rules.where("lo < hi").select(file_key, "stage_no", "lo", "hi", "delta"), "rules")
+    whole = rules.groupBy(file_key).agg(F.lit(0).cast("bigint").alias("lo"), F.max("hi").alias("hi"))
+    extents = materialize(file_extents(whole, rules, file_key), "extents")
+    segments = materialize(stage_segments(rules, extents, stages, file_key), "stage-segments")
+    moved = [file_key, "moved"]
+    current = materialize(whole.join(extents.select(file_key, "shift"), file_key).withColumn("moved", F.lit(0).cast("bigint")), "stage")
+    for stage in stages:
+        pieces = shifted_pieces(current, segments.where(F.col("stage_no") == stage).drop("stage_no"), moved, file_key)
+        current = materialize(merge_intervals(pieces.select(
+            file_key, "shift", (F.col("moved") + F.col("delta")).alias("moved"), (F.col("lo") + F.col("delta")).alias("lo"),
+            (F.col("hi") + F.col("delta")).alias("hi")), [*moved, "shift"]), "stage")
+    # Intervals of one shift never touch, so the set of shifts changes wherever one of them begins or ends.
+    found = materialize(current.select(*moved, F.lit(0).alias("stage_no"), (F.col("lo") - F.col("moved")).alias("lo"),
+                                       (F.col("hi") - F.col("moved")).alias("hi")), "shifts")
+    pieces = numbered_segments(found, whole.select(file_key, F.col("hi").alias("extent"), F.lit(62).alias("shift")), [0], file_key)
+    sets = covered_segments(found, pieces, file_key).select(*moved, "n").withColumn(
+        "changes", F.bool_or(F.col("moved") != 0).over(Window.partitionBy(file_key, "n")))
+    return sets.where("changes").join(pieces, [file_key, "n"]).select(
+        file_key, F.col("s_lo").alias("lo"), F.col("s_hi").alias("hi"), F.col("moved").alias("shift"))
 
 
 def remap_through_stages(starts: DataFrame, rules: DataFrame, stages, keys, file_key: str = "dataset_id",

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import levels_for
 from lineweave.functions.text import digit_runs
-from lineweave.operators.intervals import (containment_join, covered_segments, file_extents, merge_intervals_by_blocks,
+from lineweave.operators.intervals import (combined_shifts, containment_join, covered_segments, file_extents, merge_intervals_by_blocks,
                                           numbered_segments, remap_through_stages, stage_segments)
 from lineweave.operators.running import running_count
 from lineweave.operators.series import expand_series
 from lineweave.plans.common import current_lines_of
-from lineweave.sources.keyed import write_report
+from lineweave.sources.keyed import write_groups, write_report
 from lineweave.sources.store import materialize, write_whole_table
 from lineweave.sources.tables import read_dictionary
 
@@ -357,6 +357,17 @@ def least_location_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset_id", F.col("x").alias("seed"), "location").distinct()
 
 
+def almanac_direct_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One map per file from any number to its locations, without the stages between.
+
+    Where it holds a number, each row gives a location as number + shift; numbers it doesn't hold
+    stay as they are. Also written to the ``almanac_direct_map`` table, where a rerun replaces
+    everything stored for the files it covers.
+    """
+    a = AlmanacFrames.load(spark, data_dir, staged=True)
+    return write_groups(spark, combined_shifts(a.rules, a.stages.order), "almanac_direct_map", a.files(), ["lo", "shift"])
+
+
 def almanac_summary(a: AlmanacFrames) -> DataFrame:
     """Per file: its rules, seed points and ranges, and the least location of either."""
     rules = a.rules.select("dataset_id", "line_no").distinct().groupBy("dataset_id").agg(

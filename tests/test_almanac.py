@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 from lineweave.plans import almanac
+from lineweave.session import table_location
 from lineweave.sources.tables import LINE_SCHEMA
 from tests.helpers import STAGE_HEADERS, lines_frame, stages
 
@@ -93,6 +94,32 @@ def test_least_location_seeds_and_rule_images_match_enumeration(spark, tmp_folde
     assert found == {k: {x: v[:3] for x, v in at.items()} for k, at in covers.items()}
 
 
+def test_direct_map_matches_enumeration_and_replaces_files(spark, tmp_folder):
+    rng = random.Random(8)
+
+    def made_up(count):
+        return {s: [(rng.randrange(50), rng.randrange(50), rng.randrange(12)) for _ in range(rng.randrange(count))] for s in range(1, 8)}
+
+    runs = [{f"f{k}": ([], made_up(4)) for k in range(5)}, {"f0": ([], {}), "f1": ([], made_up(3)), "g": ([1, 2], {2: [(7, 5, 0)]})}]
+    for i, files in enumerate(runs):
+        write_almanacs(spark, f"{tmp_folder}/{i}", files)
+        expected = set()
+        for name, (_, rules) in files.items():
+            sets = []
+            for x in range(90):
+                values = {x}
+                for s in range(1, 8):
+                    values = {y for v in values for y in ({v - b + a for a, b, n in rules.get(s, []) if b <= v < b + n} or {v})}
+                sets.append({v - x for v in values})
+            starts = [x for x in range(90) if x == 0 or sets[x] != sets[x - 1]]
+            expected |= {(name, lo, hi, shift) for lo, hi in zip(starts, [*starts[1:], 90]) if sets[lo] != {0} for shift in sets[lo]}
+        found = almanac.almanac_direct_map(spark, f"{tmp_folder}/{i}").collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    stored = spark.read.parquet(table_location(spark, "almanac_direct_map")).where("lo is not null")
+    assert {r[0] for r in stored.select("dataset_id").distinct().collect()} >= {"f2", "f3", "f4"}
+    assert stored.where("dataset_id = 'f0'").isEmpty()
+
+
 def almanac_rule_lines(files, name, stage):
     """Line numbers of a stage's rules in a file written by ``write_almanacs``."""
     rules, line = files[name][1], 1

@@ -71,11 +71,28 @@ def test_cascade_pass_carries_state_across_small_batches(spark):
     assert got == {(f, ln): c for f, cs in files.items() for ln, c in brute_copies(cs).items()}
 
 
+def test_unbroken_cascade_over_many_blocks(spark):
+    """Made-up cards whose copies never pause, in blocks shorter and longer than a card reaches, with repeated ids and gaps."""
+    rng = random.Random(5)
+    files = {"a": [(i, i, rng.choice([1, 2, 9])) for i in range(1, 90)], "b": random_cards(rng, 40),
+             "c": [(2, 1, 30), (3, 2, 40), (29, 3, 1), (30, 4, 0), (43, 5, 0), (44, 6, 2)]}
+    df = spark.createDataFrame([(f, ln, cid, m) for f, cs in files.items() for cid, ln, m in cs],
+                               "dataset_id string, line_no bigint, card_id bigint, reach int")
+    whole = {(r["dataset_id"], r["line_no"]): (int(r["copies"]), r["depth"], r["segment_no"]) for r in cascade_copies(df).collect()}
+    assert {k: v[0] for k, v in whole.items()} == {(f, ln): c for f, cs in files.items() for ln, c in brute_copies(cs).items()}
+    for size in (4, 16):
+        parts = cascade_copies(df, packs=5, block_size=size).collect()
+        assert {(r["dataset_id"], r["line_no"]): (int(r["copies"]), r["depth"], r["segment_no"]) for r in parts} == whole
+        assert len(parts) == len(whole)
+
+
 def test_copies_beyond_38_digits_are_null(spark):
     rows = [("f", i, i, 130) for i in range(1, 131)]
     df = spark.createDataFrame(rows, "dataset_id string, line_no bigint, card_id bigint, reach int")
     copies = {r["line_no"]: r["copies"] for r in cascade_copies(df).collect()}
     assert int(copies[2]) == 2 and copies[130] is None
+    assert {r["line_no"]: r["copies"] for r in cascade_copies(df, block_size=32).collect()} == copies
+    assert copies == {i: 2 ** (i - 1) if 2 ** (i - 1) < 10 ** 38 else None for i in range(1, 131)}
 
 
 def test_segments_split_where_no_copy_crosses(spark):
