@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineweave.functions.intervals import cover_blocks, probe_blocks
-from lineweave.operators.running import running_max_by_value
+from lineweave.operators.running import numbered_in_order, running_max_by_value
 from lineweave.sources.store import materialize
 
 
@@ -87,9 +87,8 @@ def numbered_segments(rules: DataFrame, extents: DataFrame, stages, file_key: st
         F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.call_function("shiftright", "extent", F.col("shift"))),
                               lambda b: F.call_function("shiftleft", b, F.col("shift")))).alias("s_lo"))
     ends = rules.select(*key, F.explode(F.array("lo", "hi")).alias("s_lo"))
-    in_order = Window.partitionBy(*key).orderBy("s_lo")
-    return materialize(borders.unionByName(ends).distinct().select(
-        *key, F.row_number().over(in_order).alias("n"), "s_lo", F.lead("s_lo").over(in_order).alias("s_hi")), "segments")
+    return materialize(numbered_in_order(borders.unionByName(ends).distinct(), key, "s_lo", "n", "s_hi").select(
+        *key, "n", "s_lo", "s_hi"), "segments")
 
 
 def covered_segments(rules: DataFrame, segments: DataFrame, file_key: str) -> DataFrame:

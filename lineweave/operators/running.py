@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineweave.sources.store import materialize
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -55,6 +57,23 @@ def running_max_before(df: DataFrame, keys, order: str, value: str, out: str,
     return joined.withColumn(out, combined).drop("_blk", "_before")
 
 
+def numbered_in_order(df: DataFrame, keys, order: str, number: str, following: str) -> DataFrame:
+    """Adds ``number``, from 1 in the order of ``order``, and ``following``, the next value (NULL for the last).
+
+    Rows are sorted into ranges whose borders Spark samples from the data, so the tasks are of
+    about equal size however many rows a key has and wherever its values lie. ``order`` must be
+    unique within ``keys``.
+    """
+    keys, tasks = list(keys), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = materialize(df.repartitionByRange(tasks, *keys, order).withColumn("_range", F.spark_partition_id()), "ranges")
+    in_turn, inside = Window.partitionBy(*keys).orderBy("_range"), Window.partitionBy(*keys, "_range").orderBy(order)
+    sizes = ranges.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.min(order).alias("_first"))
+    offsets = sizes.select(*keys, "_range", F.lead("_first").over(in_turn).alias("_next"), F.coalesce(
+        F.sum("_rows").over(in_turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return ranges.join(offsets, [*keys, "_range"]).withColumn(number, F.col("_before") + F.row_number().over(inside)).withColumn(
+        following, F.coalesce(F.lead(order).over(inside), "_next")).drop("_range", "_before", "_next")
+
+
 VALUE_BITS = 16
 
 

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lineweave.operators.running import running_count, running_max_before, running_max_by_value
+from lineweave.operators.running import numbered_in_order, running_count, running_max_before, running_max_by_value
 
 
 def frame(spark):
@@ -40,3 +40,11 @@ def test_running_max_by_value_matches_plain_window(spark):
         w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, end)
         exp = df.withColumn("m", F.max("v").over(w))
         assert sorted(got.select("k", "pos", "m").collect()) == sorted(exp.select("k", "pos", "m").collect())
+
+
+def test_numbers_in_order_across_sampled_ranges(spark):
+    """One key with most rows, nearly all of them close together, and a key of a single row."""
+    values = {"a": [*range(400), 10 ** 15, 10 ** 17], "b": [7], "c": [3, 1 << 62]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v bigint")
+    found = {(r["k"], r["v"]): (r["n"], r["next"]) for r in numbered_in_order(df, ["k"], "v", "n", "next").collect()}
+    assert found == {(k, v): (i, following) for k, vs in values.items() for i, (v, following) in enumerate(zip(vs, [*vs[1:], None]), 1)}
