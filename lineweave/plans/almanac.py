@@ -339,22 +339,24 @@ def least_location_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The least location is traced back: at every stage, each segment of values that is shifted
     onto a value found so far gives one value before that stage. Only a file's few values
-    travel, and ranges are never listed.
+    travel. They find segments and ranges by the blocks they lie in, and ranges are never listed.
     """
     a = AlmanacFrames.load(spark, data_dir, staged=True)
     ranges, rules = a.range_starts(), a.rules.where("lo < hi").select("dataset_id", "stage_no", "lo", "hi", "delta")
-    segments = materialize(stage_segments(
-        rules, file_extents(ranges, rules, "dataset_id"), a.stages.order, "dataset_id"), "stage-segments")
+    extents = materialize(file_extents(ranges, rules, "dataset_id"), "extents")
+    levels = extents.select("dataset_id", "extent", levels_for(F.col("extent") + 1).alias("levels"))
+    end = F.coalesce("s_hi", F.col("extent") + 1)
+    landings = materialize(stage_segments(rules, extents, a.stages.order, "dataset_id").join(levels, "dataset_id").select(
+        "dataset_id", "stage_no", "delta", "levels", (F.col("s_lo") + F.col("delta")).alias("lo"),
+        (end + F.col("delta")).alias("hi")), "landings")
     least = a.range_sets(every_stage=False).groupBy("dataset_id").agg(F.min("lo").alias("location"))
-    values = materialize(least.withColumn("x", F.col("location")), "values")
+    values = materialize(least.withColumn("x", F.col("location")).join(levels.drop("extent"), "dataset_id"), "values")
     for stage in reversed(a.stages.order):
-        before = F.col("x") - F.col("delta")
-        values = materialize(
-            values.join(segments.where(F.col("stage_no") == stage), "dataset_id")
-            .where((before >= F.col("s_lo")) & (F.col("s_hi").isNull() | (before < F.col("s_hi"))))
-            .select("dataset_id", "location", before.alias("x")).distinct(), "values")
-    return values.join(ranges, "dataset_id").where((F.col("x") >= F.col("lo")) & (F.col("x") < F.col("hi"))).select(
-        "dataset_id", F.col("x").alias("seed"), "location").distinct()
+        found = containment_join(values, "x", landings.where(F.col("stage_no") == stage), ["dataset_id"])
+        values = materialize(found.select(
+            "dataset_id", "location", (F.col("x") - F.col("delta")).alias("x"), "levels").distinct(), "values")
+    held = containment_join(values, "x", ranges.join(levels.drop("extent"), "dataset_id"), ["dataset_id"])
+    return held.select("dataset_id", F.col("x").alias("seed"), "location").distinct()
 
 
 def almanac_direct_map(spark: SparkSession, data_dir: str) -> DataFrame:

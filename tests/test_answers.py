@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lineweave.plans import cards, checks, games, races, reports, tokens
+from lineweave.plans import cards, checks, games, history, races, reports, tokens
 from lineweave.sources.tables import LINE_SCHEMA, LINE_TABLES
 from lineweave.sources.textfiles import read_numbered_lines
 from tests.helpers import CATEGORY_LIMITS, DIGIT_WORDS, STAGE_HEADERS, lines_frame, limits, words
@@ -50,7 +50,7 @@ def test_monthly_answers_show_late_corrections(spark, tmp_folder):
     write_tables(spark, tmp_folder, {"token_lines": [
         ("f", 1, "1", at(1)), ("f", 2, "x", at(1)), ("f", 2, "y", at(2)), ("f", 1, None, at(3)),
         ("f", 2, "2", at(4)), ("f", 2, "2", at(4)), ("f", 1, "5", at(6)), ("g", 1, "nil", at(5))]})
-    found = {(r["dataset_id"], r["month"].month, r["answer_1"]) for r in reports.monthly_answers(spark, tmp_folder).collect()}
+    found = {(r["dataset_id"], r["month"].month, r["answer_1"]) for r in history.monthly_answers(spark, tmp_folder).collect()}
     assert found == {("f", 1, "11"), ("f", 4, "33"), ("f", 6, "77"), ("g", 5, None)}
 
 
