@@ -7,7 +7,7 @@ more than a block of rows, and nothing ends at a block's border.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lineweave.operators.running import DEFAULT_BLOCK, running_count
@@ -24,15 +24,19 @@ def with_neighbours(df: DataFrame, keys, order: str, counts: Column, values, bef
     keys = list(keys)
     rows = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)).cast("bigint")).withColumn(
         "_near", F.when(counts, F.struct(order, *values)))
-    sides = [(before, F.max, Window.unboundedPreceding, -1), (after, F.min, 1, Window.unboundedFollowing)]
-    sides = [side for side in sides if side[0]]
-    blocks = rows.groupBy(*keys, "_blk").agg(*[nearest("_near").alias(f"_{name}") for name, nearest, *_ in sides])
-    across, inside = Window.partitionBy(*keys).orderBy("_blk"), Window.partitionBy(*keys, "_blk").orderBy(order)
+    # Rows after a row are those before it in descending order: Spark extends such a frame row by row,
+    # but would go through all that is left of a frame that ends at the last row.
+    sides = [side for side in ((before, F.max, F.asc), (after, F.min, F.desc)) if side[0]]
+    blocks = rows.groupBy(*keys, "_blk").agg(*[nearest("_near").alias(f"_{name}") for name, nearest, _ in sides])
+
+    def passed(by: list[str], column: Column) -> WindowSpec:
+        return Window.partitionBy(*by).orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+
     others = blocks.select(*keys, "_blk", *[
-        nearest(f"_{name}").over(across.rowsBetween(*frame)).alias(f"_{name}") for name, nearest, *frame in sides])
+        nearest(f"_{name}").over(passed(keys, way("_blk"))).alias(f"_{name}") for name, nearest, way in sides])
     found = rows.join(others, [*keys, "_blk"])
-    for name, nearest, *frame in sides:
-        found = found.withColumn(name, F.coalesce(nearest("_near").over(inside.rowsBetween(*frame)), F.col(f"_{name}")))
+    for name, nearest, way in sides:
+        found = found.withColumn(name, F.coalesce(nearest("_near").over(passed([*keys, "_blk"], way(order))), F.col(f"_{name}")))
     return found.drop("_blk", "_near", *[f"_{name}" for name, *_ in sides])
 
 

@@ -81,3 +81,11 @@ def test_missing_stretches_and_context_across_blocks(spark):
         ("a", 1, 1, 1), ("a", 3, 200_000, 199_998), ("a", 200_002, 200_003, 2), ("b", 1, 3, 3)]
     assert sorted(tuple(r)[1:] for r in dl.lost_line_context(raw).collect()) == [
         ("a", 70_000, 2, "two", 200_001, "far"), ("a", 200_003, 200_001, "far", None, None), ("b", 3, None, None, None, None)]
+
+
+def test_no_frame_reaches_to_the_end_of_a_block(spark, capsys):
+    """Such frames take time by the square of a block's rows."""
+    df = spark.createDataFrame([("a", 1, "x")], "k string, pos bigint, v string")
+    with_neighbours(df, ["k"], "pos", F.col("v") == "y", ["v"], "before", "after").explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
