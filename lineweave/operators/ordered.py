@@ -11,19 +11,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lineweave.operators.running import DEFAULT_BLOCK, running_count
+from lineweave.sources.tables import spread
 
 
 def with_neighbours(df: DataFrame, keys, order: str, counts: Column, values, before: str | None = None,
-                    after: str | None = None, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                    after: str | None = None, block_size: int = DEFAULT_BLOCK, table: DataFrame | None = None) -> DataFrame:
     """Adds the nearest rows strictly before and after each row for which ``counts`` holds.
 
     ``before`` and ``after`` name the new columns: structs of ``order`` and ``values``, null where
     there is no such row. Rows that don't count get neighbours as well. ``order`` must be unique
-    within ``keys``.
+    within ``keys``. A ``table`` of about as many rows, quickly counted, lets the number of tasks
+    grow with it.
     """
     keys = list(keys)
     rows = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)).cast("bigint")).withColumn(
         "_near", F.when(counts, F.struct(order, *values)))
+    if table is not None:
+        rows = spread(rows, *keys, "_blk", table=table)
     # Rows after a row are those before it in descending order: Spark extends such a frame row by row,
     # but would go through all that is left of a frame that ends at the last row.
     sides = [side for side in ((before, F.max, F.asc), (after, F.min, F.desc)) if side[0]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lineweave.operators.ordered import ordered_digest, runs_of_rows, with_neighbours
 from lineweave.plans.deliveries import file_digests
 from lineweave.sources import deliveries as dl
+from lineweave.sources.tables import spread
 from lineweave.sql import reference_sql
 from tests.compare import run_duckdb
 
@@ -89,3 +90,12 @@ def test_no_frame_reaches_to_the_end_of_a_block(spark, capsys):
     with_neighbours(df, ["k"], "pos", F.col("v") == "y", ["v"], "before", "after").explain()
     plan = capsys.readouterr().out.lower()
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_tasks_grow_with_the_table(spark):
+    """Made-up numbers, dealt out a few to a task."""
+    rows = spark.range(1000).withColumn("v", F.col("id") % 500)
+    many = spread(rows, "v", per_task=10)
+    assert many.rdd.getNumPartitions() == 100 and sorted(many.collect()) == sorted(rows.collect())
+    assert spread(rows, "v", per_task=1000) is rows
+    assert spread(rows.where("id < 5"), "v", table=rows, per_task=20).rdd.getNumPartitions() == 50
