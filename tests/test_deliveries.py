@@ -93,6 +93,16 @@ def test_numbered_text_lines(spark, tmp_folder):
     assert {r["source"] for r in rows} == {"token_lines"}
 
 
+def test_only_files_in_the_folders_of_sources_are_read(spark, tmp_folder):
+    """Made-up files, some of them beside the sources' folders, deeper or of another kind."""
+    for name in ("notes.txt", "a/a +%.txt", "a/b.csv", "a/deeper/c.txt"):
+        os.makedirs(os.path.dirname(os.path.join(tmp_folder, name)), exist_ok=True)
+        with open(os.path.join(tmp_folder, name), "w") as fh:
+            fh.write("x\n")
+    for folder in (tmp_folder, os.path.relpath(tmp_folder), f"file://{tmp_folder}/"):
+        assert [tuple(r) for r in read_numbered_lines(spark, folder).collect()] == [("a", "a +%", 1, "x")]
+
+
 def test_merge_gives_current_lines_for_any_split(spark, tmp_folder):
     raw = raw_frame(spark)
     expected = sorted(dl.current_lines(raw, with_source=True).drop("deliveries").collect())
