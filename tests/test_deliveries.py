@@ -59,6 +59,20 @@ def test_conflicts_repeats_and_lost_lines(spark):
     assert [(r["line_no"], r["null_rows"], r["last_loaded_at"]) for r in lost] == [(3, 2, t(1))]
 
 
+def test_delays_of_a_month_share_a_task(spark, monkeypatch):
+    """Made-up deliveries: delays since the file's first row, which is a lost copy, in as many tasks as there are rows."""
+    monkeypatch.setattr(dl, "spread", lambda rows, *keys, table=None: rows.repartition(30, *keys))
+    rows = [("a", "f", 1, None, t(0)), ("a", "f", 1, "x", t(0, 5)), ("a", "f", 2, "x", t(0, 9)), ("a", "f", 2, "x", t(0, 20)),
+            ("a", "f", 3, "x", t(0, 7)), ("a", "f", 1, "y", t(31, 1)), ("a", "f", 2, "y", t(31, 3)), ("b", "f", 1, "x", t(40))]
+    found = dl.delivery_delay_profile(raw_frame(spark, rows))
+    january, february = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
+    day = 86400
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "f", january, 3, 7, 9, 0, None, None),
+        ("a", "f", february, 0, None, None, 2, 31 * day + 1, 31 * day + 3), ("b", "f", february, 1, 0, 0, 0, None, None)]
+    assert found.rdd.getNumPartitions() == 30
+
+
 def test_profiles_and_gaps(spark):
     raw = raw_frame(spark)
     prof = {r["dataset_id"]: r for r in dl.delivery_profile(raw).collect()}
