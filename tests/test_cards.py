@@ -126,3 +126,17 @@ def test_long_chains_keep_the_plan_as_it_is(spark):
     short, long = levels(2), levels(24)
     assert long.count() == 24 * 25 // 2 and long.agg({"depth": "max"}).first()[0] == 23
     assert len(long._jdf.queryExecution().toString()) < 1.2 * len(short._jdf.queryExecution().toString())
+
+
+def test_edges_are_found_once_however_many_levels(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(line):
+        found.add(1)
+        return line
+
+    df = spark.createDataFrame([("f", i) for i in range(6)], "dataset_id string, line_no long")
+    chain = df.where("line_no < 5").select("dataset_id", F.col("line_no").alias("from_line"), counted(F.col("line_no") + 1).alias("to_line"))
+    assert expand_levels(df, chain).count() == 6 + 5 + 4 + 3 + 2 + 1
+    assert found.value == 5
