@@ -2,7 +2,7 @@
 
 Neighbours of neighbours are likely neighbours. Starting from rough lists, every round joins
 each vector with the vectors around it, compares these with one another, and lets each keep
-its nearest, until hardly any list changes. Rough lists come from cells: each vector joins the cells
+its nearest, until no list gets better. Only where a list changed is compared again. Rough lists come from cells: each vector joins the cells
 of its nearest pivots (a sample of bounded size) and is compared within them; large cells are
 compared block against block.
 
@@ -32,8 +32,6 @@ CELLS = 6
 CELL_SIZE = 512
 MAX_PIVOTS = 1 << 14
 BLOCK = 4096
-#: The graph is done when a round changes no more than this share of its lists.
-CHANGED_SHARE = 0.02
 BEAM = 128
 ANSWERS = 10
 
@@ -77,7 +75,10 @@ def distinct_nodes(vectors: DataFrame, copies: int) -> DataFrame:
 
 
 def nearest_lists(members: np.ndarray, vectors: np.ndarray, links: int) -> pd.DataFrame:
-    """For each member its nearest others, with squared distances."""
+    """For each member its nearest others, with squared distances.
+
+    Those of the nearest are taken from the two vectors alone, so that a pair has the same one in every group.
+    """
     k = min(links, len(members) - 1)
     if k < 1:
         return pd.DataFrame(columns=["node", "others", "gaps"])
@@ -87,7 +88,7 @@ def nearest_lists(members: np.ndarray, vectors: np.ndarray, links: int) -> pd.Da
         gap[np.arange(len(gap)), np.arange(at, at + len(gap))] = np.inf
         near = np.argpartition(gap, k - 1, axis=1)[:, :k]
         others += list(members[near])
-        gaps += list(np.take_along_axis(gap, near, 1))
+        gaps += list(((vectors[at:at + 1024, None] - vectors[near]) ** 2).sum(2))
     return pd.DataFrame({"node": members, "others": others, "gaps": gaps})
 
 
@@ -145,11 +146,16 @@ def both_ways(graph: DataFrame, links: int) -> DataFrame:
         back.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
 
 
-def descend(graph: DataFrame, nodes: DataFrame, links: int) -> DataFrame:
-    """One round: all vectors around a node are compared with one another and improve their lists."""
+def descend(graph: DataFrame, nodes: DataFrame, links: int, moved: DataFrame | None = None) -> DataFrame:
+    """One round: all vectors around a node are compared with one another and improve their lists.
+
+    With ``moved``, only around its nodes, those whose surroundings have changed.
+    """
     itself = nodes.select("node", F.col("node").alias("other"))
-    around = both_ways(graph, links).unionAll(itself).join(
-        nodes.select(F.col("node").alias("other"), "data"), "other")
+    around = both_ways(graph, links).unionAll(itself)
+    if moved is not None:
+        around = around.join(moved, "node", "left_semi")
+    around = around.join(nodes.select(F.col("node").alias("other"), "data"), "other")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("node", kind="stable")
@@ -163,16 +169,21 @@ def descend(graph: DataFrame, nodes: DataFrame, links: int) -> DataFrame:
     return merged_lists(graph.unionByName(better), links)
 
 
-def neighbour_graph(nodes: DataFrame, links: int = LINKS, changed_share: float = CHANGED_SHARE) -> DataFrame:
+def moved_nodes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Nodes with other links to or from them in ``after`` than in ``before``."""
+    old = before.select("node", F.array_max("gaps").alias("farthest"), F.size("gaps").alias("size"), F.col("others").alias("old"))
+    better = after.join(old, "node", "left").where(
+        F.col("size").isNull() | (F.col("size") < F.size("gaps")) | (F.array_max("gaps") < F.col("farthest")))
+    ends = F.concat(F.array("node"), "others", F.coalesce("old", F.array().cast("array<long>")))
+    return better.select(F.explode(ends).alias("node")).distinct()
+
+
+def neighbour_graph(nodes: DataFrame, links: int = LINKS) -> DataFrame:
     """(node, others): the links of each node."""
-    graph, changed = materialize(lists_in_cells(nodes, links), "graph"), 1
-    few = changed_share * nodes.count()
-    while changed > few:
-        better = materialize(descend(graph, nodes, links), "graph")
-        before = graph.select("node", F.array_max("gaps").alias("farthest"), F.size("gaps").alias("size"))
-        changed = better.join(before, "node", "left").where(
-            F.col("size").isNull() | (F.col("size") < F.size("gaps")) | (F.array_max("gaps") < F.col("farthest"))).count()
-        graph = better
+    graph, moved = materialize(lists_in_cells(nodes, links), "graph"), None
+    while moved is None or not moved.isEmpty():
+        better = materialize(descend(graph, nodes, links, moved), "graph")
+        graph, moved = better, materialize(moved_nodes(graph, better), "moved")
     return materialize(both_ways(graph, links).groupBy("node").agg(F.collect_list("other").alias("others")), "graph")
 
 

@@ -67,3 +67,21 @@ def test_few_or_no_candidates(spark, tmp_folder):
     assert [v for v, _ in answers(spark, tmp_folder + "/few")[0]] == [2, 1]
     write(spark, tmp_folder + "/none", [])
     assert answers(spark, tmp_folder + "/none") == {}
+
+
+def test_graph_is_done_when_no_list_gets_better(spark, monkeypatch):
+    """The last round leaves every list as it was, however few of them the round before had changed."""
+    monkeypatch.setattr(ng, "CELL_SIZE", 32)
+    monkeypatch.setattr(ng, "CELLS", 2)
+    vectors = np.random.default_rng(2).normal(size=(600, 8)).astype("f4")
+    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "node long, data binary")
+    graphs, descend = [], ng.descend
+
+    def recorded(graph, *args):
+        graphs.append(graph)
+        return descend(graph, *args)
+
+    monkeypatch.setattr(ng, "descend", recorded)
+    ng.neighbour_graph(nodes, 6)
+    last = graphs[-1]
+    assert len(graphs) > 2 and ng.moved_nodes(last, descend(last, nodes, 6)).isEmpty()
