@@ -54,25 +54,37 @@ def annotate(lines: DataFrame, stages: Stages) -> DataFrame:
     section_no is a running count of empty lines per file in line order, computed in
     blocks of lines so no file is numbered by a single task.
     """
-    out = running_count(lines, ["dataset_id"], "line_no", F.col("value") == "", "section_no")
+    return typed_lines(running_count(lines, ["dataset_id"], "line_no", F.col("value") == "", "section_no"), stages)
+
+
+def typed_lines(numbered: DataFrame, stages: Stages) -> DataFrame:
+    """What each line (dataset_id, line_no, value, section_no) says by itself."""
     is_rule = F.col("value").rlike(RULE_PATTERN)
 
     def num(i):
         return F.when(is_rule, F.regexp_extract("value", RULE_PATTERN, i).cast("bigint"))
 
-    return out.select(
+    return numbered.select(
         "dataset_id", "line_no", "value", "section_no", is_rule.alias("is_rule"),
         num(1).alias("dest"), num(2).alias("source"), num(3).alias("length"),
         stages.stage_of(F.col("value")).alias("header_stage"),
         F.col("value").startswith(SEEDS_LABEL).alias("is_seeds"))
 
 
-def stage_rules(annotated: DataFrame) -> DataFrame:
-    """dataset_id, stage_no, line_no, dest, source, length, lo, hi, delta of every stage rule."""
-    section_stages = annotated.where(F.col("header_stage").isNotNull()).select(
+def section_stages(annotated: DataFrame) -> DataFrame:
+    """dataset_id, section_no, stage_no of every section with a stage's header."""
+    return annotated.where(F.col("header_stage").isNotNull()).select(
         "dataset_id", "section_no", F.col("header_stage").alias("stage_no")).distinct()
-    rules = annotated.where("is_rule").select("dataset_id", "section_no", "line_no", "dest", "source", "length")
-    return rules.join(section_stages, ["dataset_id", "section_no"]).select(
+
+
+def stage_rules(annotated: DataFrame, rule_lines: DataFrame | None = None) -> DataFrame:
+    """dataset_id, stage_no, line_no, dest, source, length, lo, hi, delta of every stage rule.
+
+    With ``rule_lines``, of these lines instead, in the sections of ``annotated``.
+    """
+    rules = (annotated if rule_lines is None else rule_lines).where("is_rule").select(
+        "dataset_id", "section_no", "line_no", "dest", "source", "length")
+    return rules.join(section_stages(annotated), ["dataset_id", "section_no"]).select(
         "dataset_id", "stage_no", "line_no", "dest", "source", "length",
         F.col("source").alias("lo"), (F.col("source") + F.col("length")).alias("hi"),
         (F.col("dest") - F.col("source")).alias("delta"))

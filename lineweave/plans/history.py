@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lineweave.plans.almanac import AlmanacFrames, Stages
 from lineweave.plans.reports import ANSWERS, DEC, answers_of, as_text, summaries_of
+from lineweave.plans.rule_corrections import least_before_corrections
 from lineweave.sources.store import materialize
 from lineweave.sources.tables import LINE_TABLES, read_all_line_tables
 
@@ -27,7 +29,8 @@ ITEMS = {
 # What a line adds depends on itself alone, or on so many lines before and after it as well.
 BY_LINE = ("token_lines", "game_lines")
 NEIGHBOURS = {"token_lines": 0, "game_lines": 0, "grid_rows": 2}
-WHOLE = tuple(t for t in LINE_TABLES if t not in ITEMS)
+# Almanac files are left out: most of their corrections are judged by the numbers that they send elsewhere.
+WHOLE = ("card_lines", "race_lines")
 SUMS = ["items_1", "sum_1", "items_2", "sum_2"]
 
 
@@ -153,6 +156,23 @@ def corrected_states(spark: SparkSession, lines: DataFrame, fixed: DataFrame, da
         *LINE, "old_answer_1", "old_answer_2", "answer_1", "answer_2")
 
 
+def corrected_rules(spark: SparkSession, lines: DataFrame, fixed: DataFrame, data_dir: str) -> DataFrame:
+    """Old and present answers per corrected line of almanac files that a correction can have changed.
+
+    Only the numbers that a corrected rule sends elsewhere are followed again. Whole files are
+    answered again for the few corrections that this leaves open.
+    """
+    table = "almanac_lines"
+    fixed = fixed.where(F.col("source") == table)
+    own = lines.where(F.col("source") == table).join(fixed.select(*FILE).distinct(), FILE, "left_semi")
+    a = AlmanacFrames(own.select("dataset_id", "line_no", "value"), Stages.load(spark, data_dir), staged=True)
+    found = materialize(least_before_corrections(a, fixed.select("dataset_id", "line_no", "first_value")), "least-before")
+    known = found.where("known").select(F.lit(table).alias("source"), "dataset_id", "line_no", *[
+        as_text(F.col(f"{when}_{i}")).alias(f"{name}_{i}") for when, name in (("before", "old_answer"), ("now", "answer")) for i in (1, 2)])
+    open_lines = materialize(fixed.join(found.where("not known"), ["dataset_id", "line_no"], "left_semi"), "open-lines")
+    return known.unionByName(corrected_states(spark, lines, open_lines, data_dir, (table,)))
+
+
 def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected lines that changed an answer of their file, with both answers as they would be without the correction.
 
@@ -165,5 +185,5 @@ def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = materialize(lines.where("first_value != value").drop("value"), "corrected-lines")
     summed = fixed.where(F.col("source").isin(*ITEMS))
     effects = corrected_sums(spark, lines, summed, data_dir).unionByName(
-        corrected_states(spark, lines, fixed, data_dir, WHOLE))
+        corrected_states(spark, lines, fixed, data_dir, WHOLE)).unionByName(corrected_rules(spark, lines, fixed, data_dir))
     return effects.where(differs("old_answer_1", "answer_1") | differs("old_answer_2", "answer_2"))

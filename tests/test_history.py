@@ -1,11 +1,15 @@
 """Answers as they stood in the past and without corrections, against answers of whole files."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from lineweave.plans import history
+from lineweave.plans.almanac import AlmanacFrames
+from lineweave.plans.rule_corrections import least_before_corrections
 from lineweave.sources.tables import LINE_TABLES, read_all_line_tables
+from tests.helpers import STAGE_HEADERS, lines_frame, stages
 from tests.test_answers import FILES, write_tables
 
 
@@ -52,3 +56,39 @@ def test_monthly_sums_equal_answers_of_monthly_files(spark, small_dir):
     versions = history.line_versions(read_all_line_tables(spark, small_dir, LINE_TABLES[:2]))
     assert rows(history.monthly_sums(spark, versions, small_dir)) == rows(
         history.monthly_states(spark, versions, small_dir, history.BY_LINE))
+
+
+def test_corrected_rules_equal_answers_of_whole_files(spark, small_dir):
+    """Made-up files with overlapping rules, all of them corrected, and corrected headers, blank lines and seeds."""
+    draw = random.Random(7)
+
+    def rule():
+        return f"{draw.randrange(300, 900)} {draw.randrange(300, 900)} {draw.choice([0, 5, 60, 200])}"
+
+    deliveries = []
+    for file in "abcdef":
+        now = ["seeds: " + " ".join(str(draw.randrange(100, 900)) for _ in range(4))]
+        for header in STAGE_HEADERS:
+            now += ["", header, *[rule() for _ in range(4)]]
+        first = [rule() if t[:1].isdigit() else t for t in now]
+        first[0], first[7], first[8], first[5] = "seeds: 700 40", "x", "lost header", "not a rule"
+        deliveries += [("almanac_lines", file, i, a, b) for i, (a, b) in enumerate(zip(first, now), 1)]
+    lines = spark.createDataFrame(deliveries, "source string, dataset_id string, line_no long, first_value string, value string")
+    fixed = lines.where("first_value != value").drop("value")
+
+    def effects(found):
+        return rows(found.where(history.differs("old_answer_1", "answer_1") | history.differs("old_answer_2", "answer_2")))
+
+    expected = effects(history.corrected_states(spark, lines, fixed, small_dir, ("almanac_lines",)))
+    assert len(expected) > 10
+    assert effects(history.corrected_rules(spark, lines, fixed, small_dir)) == expected
+
+
+def test_few_corrected_rules_need_the_whole_file(spark):
+    """Made-up rules that each move a hundred numbers; the first texts were cut short."""
+    now = ["seeds: 0 70000"] + [t for header in STAGE_HEADERS for t in ("", header, *[f"{i + 7} {i} 100" for i in range(0, 70000, 700)])]
+    a = AlmanacFrames(lines_frame(spark, now), stages(), staged=True)
+    fixed = spark.createDataFrame([("f1", i, t[:-1]) for i, t in enumerate(now, 1) if t[:1].isdigit()],
+                                  "dataset_id string, line_no long, first_value string")
+    found = least_before_corrections(a, fixed)
+    assert found.count() == 700 and found.where("not known").count() <= 7
