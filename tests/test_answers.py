@@ -98,3 +98,21 @@ def test_limits_come_from_the_dictionary(spark):
     lines = lines_frame(spark, ["Game 1: 5 red", "Game 2: 6 red"])
     tight = games.Limits([{"category": "red", "max_count": 5}])
     assert games.limit_summary(games.line_records(lines, tight)).first()["id_sum"] == 1
+
+
+def test_lines_are_worked_out_once_for_all_sources(spark, tmp_folder):
+    """Reading text files takes long, so it must not be repeated for each source; the function stands for that."""
+    write_tables(spark, tmp_folder, {})
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        worked_out.add(1)
+        return value
+
+    sources = ("token_lines", "game_lines")
+    rows = [(s, "f", i, text) for s in sources for i, text in enumerate(FILES[s][0], 1)]
+    lines = spark.createDataFrame(rows, "source string, dataset_id string, line_no long, value string").withColumn(
+        "value", F.udf(read, "string").asNondeterministic()("value"))
+    found = reports.answers_of(spark, lines, tmp_folder, sources).collect()
+    assert {(r["source"], (r["answer_1"], r["answer_2"])) for r in found} == {(s, FILES[s][1]) for s in sources}
+    assert worked_out.value == len(rows)
