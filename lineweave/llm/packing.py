@@ -34,7 +34,11 @@ SEPARATOR = "\0"
 
 
 class WordEncoder:
-    """Ids of texts as little-endian 32-bit integers, by the words between blanks."""
+    """Ids of texts as little-endian 32-bit integers, by the words between blanks.
+
+    Words that weren't met for long are forgotten: once half of ``REMEMBERED`` words are ``known``, they become
+    the ``older`` ones, from which those that are met again are taken back.
+    """
 
     REMEMBERED = 1 << 19
 
@@ -45,6 +49,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.separator = self._encode([SEPARATOR])[0]
         self.final = np.zeros(self.tokenizer.get_vocab_size(), bool)
         word_end = self.tokenizer.model.end_of_word_suffix
@@ -76,9 +81,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Words that are new to the encoder are encoded together, for all ``texts`` at once."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        self._learn([w for w in set().union(*words) if w not in self.known])
+        if len(self.known) > self.REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        missing = set().union(*words).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn(list(missing - again))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 

@@ -35,6 +35,18 @@ def test_words_give_the_ids_of_the_whole_text(vocabulary, reference):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [reference(t) for t in texts]
 
 
+def test_frequent_words_are_encoded_once(vocabulary):
+    """Made-up texts that share one word, with more other words than the encoder remembers."""
+    encoder, encoded = packing.WordEncoder(vocabulary), []
+    encoder.REMEMBERED = 100
+    learn = encoder._learn
+    encoder._learn = lambda words: (encoded.extend(words), learn(words))
+    for group in range(40):
+        encoder.encode(["always " + " ".join(f"w{group}x{i}" for i in range(20))])
+    assert encoded.count("always") == 1 and len(encoded) == 801
+    assert len(encoder.known) + len(encoder.older) < 200
+
+
 def test_lengths_are_powers_of_two():
     for tokens in [*range(1, 300), 4095, 4096, 4097, 26_001]:
         lengths = packing.piece_lengths(tokens)
