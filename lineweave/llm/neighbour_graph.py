@@ -2,9 +2,9 @@
 
 Neighbours of neighbours are likely neighbours. Starting from rough lists, every round joins
 each vector with the vectors around it, compares these with one another, and lets each keep
-its nearest, until no list gets better. Only where a list changed is compared again. Rough lists come from cells: each vector joins the cells
-of its nearest pivots (a sample of bounded size) and is compared within them; large cells are
-compared block against block.
+its nearest, until no list gets better. Only vectors whose surroundings changed are joined again.
+Rough lists come from cells: each vector joins the cells of its nearest pivots (a sample of
+bounded size) and is compared within them; large cells are compared block against block.
 
 A search keeps the nearest vectors found so far for each query, follows the links of those it
 hasn't followed yet, and ends when none of the nearest is left to follow. All queries advance
@@ -136,26 +136,24 @@ def block_pairs(placed: DataFrame, block: int = BLOCK) -> DataFrame:
         "cell", "node", "data", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
-def both_ways(graph: DataFrame, links: int) -> DataFrame:
-    """(node, other): links of each node and the nearest of those that lead to it."""
+def surroundings(graph: DataFrame, links: int) -> DataFrame:
+    """(node, others): links of each node and the nearest of those that lead to it, by id."""
     forward = graph.select("node", F.explode(F.arrays_zip("others", "gaps")).alias("l")).select(
         "node", F.col("l.others").alias("other"), F.col("l.gaps").alias("gap"))
     nearest = Window.partitionBy("other").orderBy("gap", "node")
     back = forward.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= links)
-    return forward.select("node", "other").unionAll(
-        back.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
+    both = forward.select("node", "other").unionAll(back.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    return both.groupBy("node").agg(F.array_sort(F.collect_set("other")).alias("others"))
 
 
-def descend(graph: DataFrame, nodes: DataFrame, links: int, moved: DataFrame | None = None) -> DataFrame:
+def descend(graph: DataFrame, nodes: DataFrame, links: int, around: DataFrame | None = None) -> DataFrame:
     """One round: all vectors around a node are compared with one another and improve their lists.
 
-    With ``moved``, only around its nodes, those whose surroundings have changed.
+    ``around`` are the surroundings to compare, by default those of all nodes.
     """
-    itself = nodes.select("node", F.col("node").alias("other"))
-    around = both_ways(graph, links).unionAll(itself)
-    if moved is not None:
-        around = around.join(moved, "node", "left_semi")
-    around = around.join(nodes.select(F.col("node").alias("other"), "data"), "other")
+    around = surroundings(graph, links) if around is None else around
+    around = around.select("node", F.explode(F.concat(F.array("node"), "others")).alias("other")).join(
+        nodes.select(F.col("node").alias("other"), "data"), "other")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("node", kind="stable")
@@ -170,21 +168,23 @@ def descend(graph: DataFrame, nodes: DataFrame, links: int, moved: DataFrame | N
 
 
 def moved_nodes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Nodes with other links to or from them in ``after`` than in ``before``."""
-    old = before.select("node", F.array_max("gaps").alias("farthest"), F.size("gaps").alias("size"), F.col("others").alias("old"))
-    better = after.join(old, "node", "left").where(
-        F.col("size").isNull() | (F.col("size") < F.size("gaps")) | (F.array_max("gaps") < F.col("farthest")))
-    ends = F.concat(F.array("node"), "others", F.coalesce("old", F.array().cast("array<long>")))
-    return better.select(F.explode(ends).alias("node")).distinct()
+    """The rows of ``after`` whose node has other ``others`` than in ``before``."""
+    old = before.select("node", F.col("others").alias("old"))
+    return after.join(old, "node", "left").where(~F.col("others").eqNullSafe(F.col("old"))).drop("old")
 
 
 def neighbour_graph(nodes: DataFrame, links: int = LINKS) -> DataFrame:
-    """(node, others): the links of each node."""
-    graph, moved = materialize(lists_in_cells(nodes, links), "graph"), None
-    while moved is None or not moved.isEmpty():
-        better = materialize(descend(graph, nodes, links, moved), "graph")
-        graph, moved = better, materialize(moved_nodes(graph, better), "moved")
-    return materialize(both_ways(graph, links).groupBy("node").agg(F.collect_list("other").alias("others")), "graph")
+    """(node, others): the links of each node.
+
+    Vectors that were compared around a node are compared there again only when others have come or gone.
+    """
+    graph = materialize(lists_in_cells(nodes, links), "graph")
+    around = moved = materialize(surroundings(graph, links), "around")
+    while not moved.isEmpty():
+        graph = materialize(descend(graph, nodes, links, moved), "graph")
+        before, around = around, materialize(surroundings(graph, links), "around")
+        moved = materialize(moved_nodes(before, around), "moved")
+    return around
 
 
 def euclidean(a: str, b: str) -> Column:

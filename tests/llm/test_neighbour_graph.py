@@ -85,3 +85,12 @@ def test_graph_is_done_when_no_list_gets_better(spark, monkeypatch):
     ng.neighbour_graph(nodes, 6)
     last = graphs[-1]
     assert len(graphs) > 2 and ng.moved_nodes(last, descend(last, nodes, 6)).isEmpty()
+
+
+def test_only_changed_surroundings_are_compared_again(spark):
+    """One list of a made-up ring of links gets better: what stays around other nodes isn't compared again."""
+    ring = {n: [(n + 1) % 40, (n + 2) % 40] for n in range(40)}
+    before, after = (spark.createDataFrame([(n, others, [1.0, 2.0]) for n, others in links.items()], ng.LISTS)
+                     for links in (ring, ring | {0: [1, 20]}))
+    moved = ng.moved_nodes(ng.surroundings(before, 2), ng.surroundings(after, 2))
+    assert {r["node"]: r["others"] for r in moved.collect()} == {0: [1, 20, 38, 39], 2: [1, 3, 4], 20: [0, 19, 21, 22]}
