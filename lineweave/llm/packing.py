@@ -15,6 +15,8 @@ rows are packed each; columns other than id and text are ignored; an empty table
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,17 @@ END_ID = 2
 SEPARATOR = "\0"
 
 
+def letters_before_marks(word: str) -> str:
+    """The letters of a word that consists of letters and punctuation after them, else an empty text.
+
+    The vocabulary encodes the two apart, unless the last letter is written as a letter and an accent.
+    """
+    letters = word.rstrip(string.punctuation)
+    if len(letters) == len(word) or not letters.isalpha():
+        return ""
+    return letters if letters.isascii() or unicodedata.normalize("NFC", letters).lower()[-1].isalpha() else ""
+
+
 class WordEncoder:
     """Ids of texts as little-endian 32-bit integers, by the words between blanks.
 
@@ -63,6 +76,16 @@ class WordEncoder:
         self.known.update((w, buffer[a:b]) for w, a, b in zip(words, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
 
     def _learn(self, words: list[str]) -> None:
+        """Encode words, those with punctuation at their end from the ids of their letters and of the punctuation."""
+        ended = {w: letters for w in words if not w.isalpha() and (letters := letters_before_marks(w))}
+        parts = set(ended.values()).union(w[len(letters):] for w, letters in ended.items()).difference(self.known)
+        again = parts.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn_whole(list((parts - again).union(w for w in words if w not in ended)))
+        for word, letters in ended.items():
+            self.known[word] = self.known[letters] + self.known[word[len(letters):]]
+
+    def _learn_whole(self, words: list[str]) -> None:
         """Encode words together: those of letters only end at a token that ends words, others at a separator."""
         letters = [w for w in words if w.isalpha()]
         ids = self._encode([" ".join(letters)])[0]

@@ -47,6 +47,16 @@ def test_frequent_words_are_encoded_once(vocabulary):
     assert len(encoder.known) + len(encoder.older) < 200
 
 
+def test_letters_are_encoded_once_whatever_punctuation_follows(vocabulary, reference):
+    """On made-up words, some of which end in letters that are written with an accent of their own."""
+    encoder, encoded = packing.WordEncoder(vocabulary), []
+    encode = encoder._encode
+    encoder._encode = lambda texts: encoded.extend(texts) or encode(texts)
+    texts = ["harvest harvest, harvest. harvest?! (harvest)", "Été, ΑΣ. İ, \u0958. 漢, don't, it's. x3, a'. <|endoftext|>. ,"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [reference(t) for t in texts]
+    assert " ".join(encoded).split().count("harvest") == 1
+
+
 def test_lengths_are_powers_of_two():
     for tokens in [*range(1, 300), 4095, 4096, 4097, 26_001]:
         lengths = packing.piece_lengths(tokens)
